@@ -1,0 +1,30 @@
+"""Joins against dimension tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) shipped whole to every task; beyond it the join shuffles.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The row count is one cheap job over a dimension table; above the bound the join falls back to
+    a shuffle join, where adaptive execution splits skewed partitions.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join a fact to a dimension, broadcasting the dimension only when its size allows."""
+    return fact.join(broadcast_if_small(dim, max_rows), on, how)
