@@ -31,3 +31,47 @@ def top_k_per_group(
     )).where(F.col("_r1") <= k).drop("_sub", "_r1")
     w2 = Window.partitionBy(*group_cols).orderBy(*order)
     return survivors.withColumn(rank_col, F.row_number().over(w2).cast("int")).where(F.col(rank_col) <= k)
+
+
+def count_below(df: DataFrame, value_col: str, out_col: str = "below", buckets: int = 256) -> DataFrame:
+    """Add, for each row, the number of rows whose ``value_col`` is strictly smaller (nulls excluded).
+
+    A global rank without a global window: values are cut into ``buckets`` ranges at approximate
+    quantiles (equal values always share a range), each range is ranked on its own, and the row
+    counts of lower ranges (a table of ``buckets`` rows) give each range's offset.
+    """
+    vals = df.where(F.col(value_col).isNotNull())
+    cuts = sorted(set(vals.approxQuantile(value_col, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))))
+    bucket = F.lit(0)
+    for c in cuts:
+        bucket = bucket + F.when(F.col(value_col) >= F.lit(c), 1).otherwise(0)
+    tagged = df.withColumn("_bucket", bucket)
+    sizes = tagged.where(F.col(value_col).isNotNull()).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_bucket", (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset")
+    )
+    w = Window.partitionBy("_bucket").orderBy(value_col)
+    ranked = tagged.withColumn("_r", F.when(F.col(value_col).isNotNull(), F.rank().over(w)))
+    return (
+        ranked.join(F.broadcast(offsets), "_bucket", "left")
+        .withColumn(out_col, F.when(F.col("_r").isNotNull(), F.coalesce("_offset", F.lit(0)) + F.col("_r") - 1).cast("bigint"))
+        .drop("_bucket", "_offset", "_r")
+    )
+
+
+def dense_index(df: DataFrame, key_col: str, out_col: str = "idx", buckets: int = 256) -> DataFrame:
+    """Distinct values of ``key_col`` numbered 0..n-1 without a global sort: hash buckets are
+    numbered on their own and offset by the sizes of lower buckets."""
+    keys = df.select(key_col).where(F.col(key_col).isNotNull()).distinct().withColumn(
+        "_bucket", F.pmod(F.xxhash64(key_col), F.lit(buckets))
+    )
+    sizes = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_bucket", F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset")
+    )
+    w = Window.partitionBy("_bucket").orderBy(key_col)
+    return (
+        keys.withColumn("_r", F.row_number().over(w))
+        .join(F.broadcast(offsets), "_bucket")
+        .select(key_col, (F.col("_offset") + F.col("_r") - 1).cast("int").alias(out_col))
+    )
