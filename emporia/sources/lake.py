@@ -208,3 +208,9 @@ def append_if_nonempty(df: DataFrame, path: str, partition_by: list[str] | None
     if df.isEmpty():
         return AppendResult(0, 0)
     return append_staged(df, path, partition_by)
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists and holds a visible data file (any commit protocol)."""
+    lfs = LakeFs(spark, path)
+    return lfs.exists() and _has_visible_data(lfs)
