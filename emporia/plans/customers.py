@@ -15,6 +15,8 @@ from emporia.functions.money import cents
 from emporia.operators.graph import connected_components
 from emporia.operators.ranking import count_below
 from emporia.plans import links
+from emporia.plans.reference_sql import PURCHASES
+from emporia.plans.reference_sql import cents as _c
 from emporia.sources.snapshot import lake_rows, read_extract
 
 REFERENCE_DATE = dt.date(2024, 7, 1)
@@ -178,3 +180,47 @@ def customer_seller_components(spark: SparkSession, root: str) -> DataFrame:
     comp = connected_components(edges)
     node_type = F.when(F.col("node").startswith("c:"), F.lit("customer")).otherwise(F.lit("seller"))
     return comp.select("node", node_type.alias("node_type"), "component")
+
+
+# --- reference SQL (DuckDB, over views named after the tables) -----------------------------
+
+_PAID = f"""(SELECT po.customer_unique_id, sum({_c('pay.payment_value')}) AS total_paid
+  FROM (SELECT DISTINCT customer_unique_id, order_id FROM {PURCHASES}) po
+  JOIN (SELECT DISTINCT * FROM order_payments) pay ON po.order_id = pay.order_id GROUP BY 1)"""
+
+_RFM = f"""(SELECT b.customer_unique_id, b.recency_days, b.frequency,
+         CAST(coalesce(paid.total_paid, 0) AS DECIMAL(22,2)) AS monetary
+  FROM (SELECT customer_unique_id,
+               CAST(date_diff('day', max(CAST(order_purchase_timestamp AT TIME ZONE 'UTC' AS DATE)), DATE '2024-07-01') AS INTEGER) AS recency_days,
+               count(DISTINCT order_id) AS frequency
+        FROM {PURCHASES} GROUP BY 1) b
+  LEFT JOIN {_PAID} paid ON b.customer_unique_id = paid.customer_unique_id)"""
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH v AS {_RFM}, n AS (SELECT count(*) AS n FROM v)
+SELECT customer_unique_id, recency_days, frequency, monetary,
+       CAST(5 - least(4, (5 * (rank() OVER (ORDER BY recency_days) - 1)) // n) AS INTEGER) AS r_score,
+       CAST(1 + least(4, (5 * (rank() OVER (ORDER BY frequency) - 1)) // n) AS INTEGER) AS f_score,
+       CAST(1 + least(4, (5 * (rank() OVER (ORDER BY monetary) - 1)) // n) AS INTEGER) AS m_score
+FROM v, n
+"""
+
+REPEAT_PURCHASE_COHORTS_SQL = f"""
+WITH pm AS (SELECT DISTINCT customer_unique_id, date_trunc('month', order_purchase_timestamp AT TIME ZONE 'UTC') AS m FROM {PURCHASES}),
+     f AS (SELECT customer_unique_id, min(m) AS c FROM pm GROUP BY 1),
+     sz AS (SELECT c, count(*) AS cohort_size FROM f GROUP BY 1),
+     a AS (SELECT f.c, CAST(date_diff('month', f.c, pm.m) AS INTEGER) AS month_offset, count(*) AS active
+           FROM pm JOIN f ON pm.customer_unique_id = f.customer_unique_id GROUP BY 1, 2)
+SELECT strftime(a.c, '%Y-%m') AS cohort_month, a.month_offset, a.active, sz.cohort_size,
+       a.active / sz.cohort_size AS retention
+FROM a JOIN sz ON a.c = sz.c
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH b AS (SELECT customer_unique_id, min(order_purchase_timestamp) AS first_purchase,
+                  max(order_purchase_timestamp) AS last_purchase, count(DISTINCT order_id) AS orders
+           FROM {PURCHASES} GROUP BY 1)
+SELECT b.*, CAST(coalesce(p.total_paid, 0) AS DECIMAL(22,2)) AS total_paid,
+       CAST((CAST(round(coalesce(p.total_paid, 0) * 100) AS HUGEINT) * 2 + b.orders) // (2 * b.orders) AS DECIMAL(22,0)) * 0.01 AS avg_order_value
+FROM b LEFT JOIN {_PAID} p ON b.customer_unique_id = p.customer_unique_id
+"""

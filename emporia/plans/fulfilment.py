@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from emporia.functions.calendar import days_between, hours_between, local_date, year_month
 from emporia.functions.money import cents
 from emporia.plans import links
+from emporia.plans.reference_sql import CATEGORIES, LINES
+from emporia.plans.reference_sql import cents as _c
 from emporia.sources.snapshot import read_extract
 
 CANCELED = ("canceled", "unavailable")
@@ -124,3 +126,62 @@ def order_items_enriched(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+
+# --- reference SQL (DuckDB, over views named after the tables) -----------------------------
+
+_DAYS = "(epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400000000.0"
+_MONTH = "strftime(order_purchase_timestamp AT TIME ZONE 'UTC', '%Y-%m')"
+_LATE = "CAST(order_delivered_customer_date AT TIME ZONE 'UTC' AS DATE) > order_estimated_delivery_date"
+
+ORDER_LIFECYCLE_DURATIONS_SQL = """
+SELECT order_id, order_status,
+       (epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp)) / 3600000000.0 AS hours_to_approve,
+       (epoch_us(order_delivered_carrier_date) - epoch_us(order_approved_at)) / 86400000000.0 AS days_to_carrier,
+       (epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400000000.0 AS days_to_customer,
+       CAST(date_diff('day', order_estimated_delivery_date, CAST(order_delivered_customer_date AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS days_vs_estimate
+FROM (SELECT DISTINCT * FROM shop_orders)
+"""
+
+STATUS_FUNNEL_BY_MONTH_SQL = f"""
+SELECT {_MONTH} AS purchase_month,
+       count(DISTINCT order_id) AS placed,
+       count(DISTINCT order_id) FILTER (WHERE order_approved_at IS NOT NULL) AS approved,
+       count(DISTINCT order_id) FILTER (WHERE order_delivered_carrier_date IS NOT NULL) AS shipped,
+       count(DISTINCT order_id) FILTER (WHERE order_delivered_customer_date IS NOT NULL) AS delivered,
+       count(DISTINCT order_id) FILTER (WHERE order_status IN ('canceled', 'unavailable')) AS canceled
+FROM (SELECT DISTINCT * FROM shop_orders) WHERE order_purchase_timestamp IS NOT NULL
+GROUP BY 1
+"""
+
+CANCELLATION_RATE_BY_MONTH_SQL = f"""
+SELECT purchase_month, orders, canceled, canceled / orders AS cancel_rate FROM (
+  SELECT {_MONTH} AS purchase_month, count(DISTINCT order_id) AS orders,
+         count(DISTINCT order_id) FILTER (WHERE order_status IN ('canceled', 'unavailable')) AS canceled
+  FROM (SELECT DISTINCT * FROM shop_orders) WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1)
+"""
+
+_DELIVERIES = f"""(SELECT o.*, cs.customer_state, {_DAYS} AS days
+  FROM (SELECT DISTINCT * FROM shop_orders) o
+  LEFT JOIN (SELECT DISTINCT customer_id, customer_state FROM customers) cs ON o.customer_id = cs.customer_id
+  WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL)"""
+
+DELIVERY_PERFORMANCE_BY_STATE_SQL = f"""
+SELECT customer_state, purchase_month, delivered_orders, avg_delivery_days, late_orders,
+       late_orders / delivered_orders AS late_share FROM (
+  SELECT customer_state, {_MONTH} AS purchase_month, count(*) AS delivered_orders, avg(days) AS avg_delivery_days,
+         count(*) FILTER (WHERE {_LATE}) AS late_orders
+  FROM {_DELIVERIES} GROUP BY 1, 2)
+"""
+
+ORDER_ITEMS_ENRICHED_SQL = f"""
+SELECT l.order_id, l.order_item_id, l.product_id, l.seller_id,
+       {_c('l.price')} AS price, {_c('l.freight_value')} AS freight_value,
+       o.order_status, o.order_purchase_timestamp, c.customer_unique_id, c.customer_state,
+       coalesce(cat.category_english, 'unknown') AS category_english, s.seller_state
+FROM {LINES} l
+LEFT JOIN (SELECT DISTINCT * FROM shop_orders) o ON l.order_id = o.order_id
+LEFT JOIN (SELECT DISTINCT customer_id, customer_unique_id, customer_state FROM customers) c ON o.customer_id = c.customer_id
+LEFT JOIN (SELECT DISTINCT seller_id, seller_state FROM sellers) s ON l.seller_id = s.seller_id
+LEFT JOIN {CATEGORIES} cat ON l.product_id = cat.product_id
+"""

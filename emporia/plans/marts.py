@@ -152,3 +152,58 @@ def dim_customers_query(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_products_query(spark: SparkSession, root: str) -> DataFrame:
     return dim_products(lake_rows(spark, root, "products"), read_extract(spark, root, "product_category_name_translation"))
+
+
+# --- reference SQL (DuckDB, over views named after the tables) -----------------------------
+
+ORDERS_BY_PURCHASE_TIME_SQL = """
+SELECT * FROM shop_orders ORDER BY order_purchase_timestamp ASC NULLS FIRST
+"""
+
+CALENDAR_PARTS_SQL = """
+SELECT *,
+       CAST(year(order_purchase_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       CAST(month(order_purchase_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS month,
+       CAST(day(order_purchase_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS day
+FROM shop_orders
+"""
+
+FCT_ORDER_ITEMS_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date,
+       TRY_CAST(price AS DECIMAL(12,2)) AS price,
+       TRY_CAST(freight_value AS DECIMAL(12,2)) AS freight_value,
+       CAST(TRY_CAST(price AS DECIMAL(12,2)) + TRY_CAST(freight_value AS DECIMAL(12,2)) AS DECIMAL(13,2)) AS item_total
+FROM (SELECT DISTINCT * FROM order_items)
+"""
+
+FCT_ORDER_PAYMENTS_SQL = """
+SELECT order_id,
+       count(*) AS payment_count,
+       count(DISTINCT payment_type) AS payment_type_count,
+       max(payment_installments) AS max_installments,
+       CAST(sum(TRY_CAST(payment_value AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS total_paid
+FROM (SELECT DISTINCT * FROM order_payments)
+GROUP BY order_id
+"""
+
+FCT_ORDER_REVIEWS_SQL = """
+SELECT *,
+       review_comment_message IS NOT NULL AS has_comment,
+       CAST(date_diff('day', review_creation_date, CAST(review_answer_timestamp AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS days_to_answer
+FROM (SELECT DISTINCT * FROM order_reviews)
+"""
+
+DIM_CUSTOMERS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM customers),
+     n AS (SELECT customer_unique_id, count(DISTINCT customer_id) AS customer_id_count FROM c GROUP BY 1)
+SELECT c.*, coalesce(n.customer_id_count, 0) AS customer_id_count
+FROM c LEFT JOIN n ON c.customer_unique_id = n.customer_unique_id
+"""
+
+DIM_PRODUCTS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM products),
+     t AS (SELECT product_category_name, min(product_category_name_english) AS en
+           FROM product_category_name_translation GROUP BY 1)
+SELECT p.*, coalesce(t.en, p.product_category_name, 'unknown') AS product_category_name_english
+FROM p LEFT JOIN t ON p.product_category_name = t.product_category_name
+"""

@@ -125,3 +125,22 @@ def product_recommendations(spark: SparkSession, root: str, k: int = 10, seed: i
             F.col("rec.rating").cast("double").alias("score"),
         )
     )
+
+
+# --- reference SQL (DuckDB, over views named after the tables) -----------------------------
+
+PRODUCT_DIMENSION_OUTLIERS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM products WHERE product_weight_g IS NOT NULL),
+     s AS (SELECT product_category_name, avg(CAST(product_weight_g AS DOUBLE)) AS mu,
+                  stddev_pop(CAST(product_weight_g AS DOUBLE)) AS sd FROM p GROUP BY 1)
+SELECT p.product_id, p.product_category_name, p.product_weight_g, (p.product_weight_g - s.mu) / s.sd AS z
+FROM p JOIN s ON p.product_category_name IS NOT DISTINCT FROM s.product_category_name
+WHERE s.sd > 0 AND abs((p.product_weight_g - s.mu) / s.sd) > 3
+"""
+
+PRODUCT_PAIR_CO_PURCHASES_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items)
+SELECT a.product_id AS product_a, c.product_id AS product_b, count(*) AS orders
+FROM b a JOIN b c ON a.order_id = c.order_id AND a.product_id < c.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -157,3 +157,49 @@ def duplicate_keys(rows: DataFrame, table: str, key: list[str]) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     parts = [duplicate_keys(read_extract(spark, root, t), t, list(SOURCE_TABLES[t].key)) for t in KEYED_TABLES]
     return reduce(DataFrame.unionByName, parts)
+
+
+# --- reference SQL (DuckDB, over views named after the tables) -----------------------------
+
+
+def _schema_contract_sql() -> str:
+    parts = []
+    for spec in SOURCE_TABLES.values():
+        for c in spec.not_null_columns:
+            parts.append(f"SELECT '{spec.name}' AS table_name, '{c}' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {spec.name}")
+        for c, (lo, hi) in spec.value_ranges.items():
+            parts.append(
+                f"SELECT '{spec.name}', '{c}', 'range_{lo}_{hi}', count(*) FILTER (WHERE {c} IS NOT NULL AND ({c} < {lo} OR {c} > {hi})) FROM {spec.name}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+SCHEMA_CONTRACT_REPORT_SQL = _schema_contract_sql()
+
+
+def _referential_integrity_sql() -> str:
+    parts = []
+    for child, ccol, parent, pcol in RELATIONS:
+        parts.append(
+            f"SELECT '{child}.{ccol}>{parent}.{pcol}' AS relation, count(*) AS orphan_rows, count(DISTINCT c.{ccol}) AS orphan_values "
+            f"FROM {child} c WHERE c.{ccol} IS NOT NULL AND c.{ccol} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = _referential_integrity_sql()
+
+
+def _duplicate_key_sql() -> str:
+    parts = []
+    for t in KEYED_TABLES:
+        key = SOURCE_TABLES[t].key
+        kv = " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in key)
+        parts.append(
+            f"SELECT '{t}' AS table_name, {kv} AS key_value, count(*) AS versions "
+            f"FROM (SELECT DISTINCT * FROM {t}) GROUP BY {', '.join(key)} HAVING count(*) > 1"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+DUPLICATE_KEY_REPORT_SQL = _duplicate_key_sql()

@@ -14,6 +14,7 @@ from emporia.functions.calendar import date_start_instant, hours_between
 from emporia.functions.text import WORD_PATTERN, words
 from emporia.operators.quantiles import exact_percentiles
 from emporia.plans import links
+from emporia.plans.reference_sql import CATEGORIES, LINES
 from emporia.sources.snapshot import lake_rows, read_extract
 from emporia.specs import ORDER_REVIEWS
 
@@ -128,3 +129,41 @@ def review_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
 def _prob1() -> F.Column:
     """Probability of class 1 from a classifier's probability vector."""
     return vector_to_array(F.col("probability"))[1]
+
+
+# --- reference SQL (DuckDB, over views named after the tables) -----------------------------
+
+REVIEW_SCORE_BY_CATEGORY_SQL = f"""
+WITH r AS (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews WHERE review_score BETWEEN 1 AND 5),
+     oc AS (SELECT DISTINCT l.order_id, coalesce(c.category_english, 'unknown') AS category_english
+            FROM {LINES} l LEFT JOIN {CATEGORIES} c ON l.product_id = c.product_id)
+SELECT oc.category_english, count(*) AS reviews, avg(r.review_score) AS avg_score,
+       {", ".join(f"count(*) FILTER (WHERE r.review_score = {s}) AS score_{s}" for s in range(1, 6))}
+FROM r JOIN oc ON r.order_id = oc.order_id GROUP BY 1
+"""
+
+REVIEW_ANSWER_TIME_PERCENTILES_SQL = """
+WITH h AS (SELECT review_score,
+                  (epoch_us(review_answer_timestamp) - epoch_us(CAST(review_creation_date AS TIMESTAMP))) / 3600000000.0 AS hours
+           FROM (SELECT DISTINCT * FROM order_reviews)
+           WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL AND review_score IS NOT NULL)
+SELECT review_score, count(*) AS reviews, quantile_cont(hours, 0.5) AS p50,
+       quantile_cont(hours, 0.9) AS p90, quantile_cont(hours, 0.99) AS p99
+FROM h GROUP BY 1
+"""
+
+_WORDS = "regexp_extract_all(lower(review_comment_message), '[\\p{L}\\p{N}]+')"
+
+REVIEW_WORD_COUNTS_SQL = f"""
+WITH m AS (SELECT DISTINCT review_id, order_id, review_comment_message FROM order_reviews WHERE review_comment_message IS NOT NULL),
+     w AS (SELECT review_id, order_id, review_comment_message, unnest({_WORDS}) AS word FROM m)
+SELECT word, count(*) AS occurrences, count(DISTINCT (review_id, order_id, review_comment_message)) AS reviews
+FROM w GROUP BY 1
+"""
+
+REVIEW_KEYWORD_SEARCH_SQL = f"""
+WITH m AS (SELECT DISTINCT review_id, order_id, review_comment_message FROM order_reviews WHERE review_comment_message IS NOT NULL),
+     t AS (SELECT unnest([{", ".join(f"'{t}'" for t in COMPLAINT_TERMS)}]) AS term)
+SELECT DISTINCT m.review_id, m.order_id, t.term
+FROM m, t WHERE list_contains({_WORDS}, t.term)
+"""

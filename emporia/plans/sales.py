@@ -13,6 +13,8 @@ from emporia.functions.calendar import local_date, wall_clock
 from emporia.functions.money import cents
 from emporia.operators.ranking import top_k_per_group
 from emporia.plans import links
+from emporia.plans.reference_sql import CATEGORIES, LINES, ORDER_CUSTOMER_STATES, ORDER_DAYS, ORDER_MONTHS
+from emporia.plans.reference_sql import cents as _c
 from emporia.sources.snapshot import lake_rows, read_extract
 
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card", "not_defined")
@@ -196,3 +198,125 @@ def orders_by_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
     wc = wall_clock("order_purchase_timestamp")
     weekday = ((F.dayofweek(wc) + 5) % 7 + 1).cast("int")
     return o.groupBy(weekday.alias("weekday"), F.hour(wc).cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("orders"))
+
+
+# --- reference SQL (DuckDB, over views named after the tables) -----------------------------
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT m.purchase_month, count(DISTINCT l.order_id) AS orders, count(*) AS lines,
+       CAST(sum({_c('l.price')}) AS DECIMAL(22,2)) AS revenue,
+       CAST(sum({_c('l.freight_value')}) AS DECIMAL(22,2)) AS freight
+FROM {LINES} l JOIN {ORDER_MONTHS} m ON l.order_id = m.order_id
+GROUP BY 1
+"""
+
+REVENUE_BY_CATEGORY_MONTH_SQL = f"""
+SELECT m.purchase_month, coalesce(c.category_english, 'unknown') AS category_english, count(*) AS lines,
+       CAST(sum({_c('l.price')}) AS DECIMAL(22,2)) AS revenue
+FROM {LINES} l JOIN {ORDER_MONTHS} m ON l.order_id = m.order_id
+LEFT JOIN {CATEGORIES} c ON l.product_id = c.product_id
+GROUP BY 1, 2
+"""
+
+REVENUE_ROLLUP_STATE_CATEGORY_SQL = f"""
+WITH x AS (
+  SELECT s.customer_state, coalesce(c.category_english, 'unknown') AS category_english, l.price
+  FROM {LINES} l LEFT JOIN {ORDER_CUSTOMER_STATES} s ON l.order_id = s.order_id
+  LEFT JOIN {CATEGORIES} c ON l.product_id = c.product_id)
+SELECT CAST(grouping(customer_state) + grouping(category_english) AS INTEGER) AS grouping_level,
+       customer_state, category_english, count(*) AS lines, CAST(sum({_c('price')}) AS DECIMAL(22,2)) AS revenue
+FROM x GROUP BY ROLLUP (customer_state, category_english)
+"""
+
+PAYMENT_TYPE_MIX_BY_MONTH_SQL = f"""
+SELECT m.purchase_month,
+       {", ".join(f"CAST(coalesce(sum({_c('p.payment_value')}) FILTER (WHERE p.payment_type = '{t}'), 0) AS DECIMAL(22,2)) AS {t}" for t in PAYMENT_TYPES)},
+       CAST(coalesce(sum({_c('p.payment_value')}) FILTER (WHERE p.payment_type IS NULL OR p.payment_type NOT IN ({", ".join(f"'{t}'" for t in PAYMENT_TYPES)})), 0) AS DECIMAL(22,2)) AS other
+FROM (SELECT DISTINCT * FROM order_payments) p JOIN {ORDER_MONTHS} m ON p.order_id = m.order_id
+GROUP BY 1
+"""
+
+INSTALLMENTS_HISTOGRAM_SQL = f"""
+SELECT payment_type, payment_installments, count(*) AS payments,
+       CAST(sum({_c('payment_value')}) AS DECIMAL(22,2)) AS total_value
+FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1, 2
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH i AS (SELECT order_id, coalesce(sum({_c('price')}), 0) + coalesce(sum({_c('freight_value')}), 0) AS items_total
+           FROM {LINES} GROUP BY 1),
+     p AS (SELECT order_id, coalesce(sum({_c('payment_value')}), 0) AS paid_total
+           FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1),
+     j AS (SELECT coalesce(i.order_id, p.order_id) AS order_id, i.order_id IS NOT NULL AS has_items,
+                  p.order_id IS NOT NULL AS has_payments,
+                  CAST(i.items_total AS DECIMAL(22,2)) AS items_total, CAST(p.paid_total AS DECIMAL(22,2)) AS paid_total
+           FROM i FULL OUTER JOIN p ON i.order_id = p.order_id)
+SELECT order_id, items_total, paid_total, CAST(paid_total - items_total AS DECIMAL(23,2)) AS difference,
+       CASE WHEN NOT has_items THEN 'no_items' WHEN NOT has_payments THEN 'no_payments'
+            WHEN abs(paid_total - items_total) <= 0.05 THEN 'match'
+            WHEN paid_total - items_total > 0 THEN 'overpaid' ELSE 'underpaid' END AS status
+FROM j
+"""
+
+SELLER_SCORECARD_SQL = f"""
+WITH l AS {LINES},
+     so AS (SELECT DISTINCT seller_id, order_id FROM l),
+     r AS (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews WHERE review_score BETWEEN 1 AND 5),
+     d AS (SELECT order_id, bool_or(coalesce(CAST(order_delivered_customer_date AT TIME ZONE 'UTC' AS DATE) > order_estimated_delivery_date, false)) AS late
+           FROM (SELECT DISTINCT * FROM shop_orders)
+           WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL GROUP BY 1),
+     base AS (SELECT seller_id, count(DISTINCT order_id) AS orders, count(*) AS lines,
+                     CAST(sum({_c('price')}) AS DECIMAL(22,2)) AS revenue FROM l GROUP BY 1),
+     sc AS (SELECT so.seller_id, avg(r.review_score) AS avg_review_score FROM so JOIN r ON so.order_id = r.order_id GROUP BY 1),
+     lt AS (SELECT so.seller_id, avg(CAST(d.late AS DOUBLE)) AS late_share FROM so JOIN d ON so.order_id = d.order_id GROUP BY 1)
+SELECT base.*, sc.avg_review_score, lt.late_share
+FROM base LEFT JOIN sc ON base.seller_id = sc.seller_id LEFT JOIN lt ON base.seller_id = lt.seller_id
+"""
+
+TOP_SELLERS_PER_STATE_SQL = f"""
+WITH rev AS (SELECT seller_id, CAST(coalesce(sum({_c('price')}), 0) AS DECIMAL(22,2)) AS revenue FROM {LINES} GROUP BY 1),
+     x AS (SELECT s.seller_state, rev.seller_id, rev.revenue
+           FROM rev LEFT JOIN (SELECT DISTINCT seller_id, seller_state FROM sellers) s ON rev.seller_id = s.seller_id),
+     r AS (SELECT *, row_number() OVER (PARTITION BY seller_state ORDER BY revenue DESC, seller_id ASC) AS rank FROM x)
+SELECT seller_state, CAST(rank AS INTEGER) AS rank, seller_id, revenue FROM r WHERE rank <= 10
+"""
+
+TOP_CATEGORIES_PER_MONTH_SQL = f"""
+WITH c AS ({REVENUE_BY_CATEGORY_MONTH_SQL}),
+     r AS (SELECT purchase_month, category_english, lines,
+                  row_number() OVER (PARTITION BY purchase_month ORDER BY lines DESC, category_english ASC) AS rank FROM c)
+SELECT purchase_month, CAST(rank AS INTEGER) AS rank, category_english, lines FROM r WHERE rank <= 5
+"""
+
+DAILY_REVENUE_MOVING_AVERAGE_SQL = f"""
+WITH rev AS (SELECT d.day, CAST(coalesce(sum({_c('l.price')}), 0) AS DECIMAL(22,2)) AS revenue
+             FROM {LINES} l JOIN {ORDER_DAYS} d ON l.order_id = d.order_id GROUP BY 1),
+     days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM rev),
+     s AS (SELECT days.day, CAST(coalesce(rev.revenue, 0) AS DECIMAL(22,2)) AS revenue FROM days LEFT JOIN rev ON days.day = rev.day)
+SELECT day, revenue, avg(CAST(revenue AS DOUBLE)) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma7 FROM s
+"""
+
+SELLER_CUMULATIVE_REVENUE_SQL = f"""
+WITH d AS (SELECT l.seller_id, d.day, CAST(coalesce(sum({_c('l.price')}), 0) AS DECIMAL(22,2)) AS revenue
+           FROM {LINES} l JOIN {ORDER_DAYS} d ON l.order_id = d.order_id GROUP BY 1, 2)
+SELECT seller_id, day, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY seller_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS cumulative_revenue
+FROM d
+"""
+
+STATE_FLOW_MATRIX_SQL = f"""
+SELECT s.seller_state, cs.customer_state, count(*) AS lines,
+       CAST(sum({_c('l.freight_value')}) AS DECIMAL(22,2)) AS freight,
+       CAST(sum({_c('l.freight_value')}) AS DOUBLE) / count({_c('l.freight_value')}) AS avg_freight
+FROM {LINES} l
+LEFT JOIN (SELECT DISTINCT seller_id, seller_state FROM sellers) s ON l.seller_id = s.seller_id
+LEFT JOIN {ORDER_CUSTOMER_STATES} cs ON l.order_id = cs.order_id
+GROUP BY 1, 2
+"""
+
+ORDERS_BY_WEEKDAY_HOUR_SQL = """
+SELECT CAST(isodow(order_purchase_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS weekday,
+       CAST(hour(order_purchase_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS orders
+FROM (SELECT DISTINCT order_id, order_purchase_timestamp FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL)
+GROUP BY 1, 2
+"""

@@ -102,3 +102,47 @@ def order_status_history_scd2_query(spark: SparkSession, root: str) -> DataFrame
 
 def extract_diff_query(spark: SparkSession, root: str) -> DataFrame:
     return extract_diff(lake_rows(spark, root, "order_status_log"))
+
+
+# --- reference SQL (DuckDB, over views named after the tables) -----------------------------
+
+ORDER_STATUS_CHANGES_SQL = """
+WITH s AS (SELECT DISTINCT order_id, batch_id, order_status FROM order_status_log),
+     w AS (SELECT order_id, batch_id, order_status,
+                  lag(order_status) OVER (PARTITION BY order_id ORDER BY batch_id) AS old_status,
+                  row_number() OVER (PARTITION BY order_id ORDER BY batch_id) AS n
+           FROM s)
+SELECT order_id, batch_id, old_status, order_status AS new_status
+FROM w WHERE n = 1 OR old_status IS DISTINCT FROM order_status
+"""
+
+CURRENT_ORDER_STATE_SQL = """
+SELECT order_id, order_status, batch_id, extracted_at
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY batch_id DESC) AS n
+      FROM (SELECT DISTINCT * FROM order_status_log))
+WHERE n = 1
+"""
+
+ORDER_STATUS_HISTORY_SCD2_SQL = """
+WITH s AS (SELECT DISTINCT order_id, batch_id, order_status FROM order_status_log),
+     w AS (SELECT *, lag(order_status) OVER (PARTITION BY order_id ORDER BY batch_id) AS prev,
+                  row_number() OVER (PARTITION BY order_id ORDER BY batch_id) AS n FROM s),
+     starts AS (SELECT order_id, batch_id, order_status FROM w WHERE n = 1 OR prev IS DISTINCT FROM order_status)
+SELECT order_id, order_status, batch_id AS valid_from_batch,
+       lead(batch_id) OVER (PARTITION BY order_id ORDER BY batch_id) AS valid_to_batch,
+       lead(batch_id) OVER (PARTITION BY order_id ORDER BY batch_id) IS NULL AS is_current
+FROM starts
+"""
+
+EXTRACT_DIFF_SQL = """
+WITH s AS (SELECT DISTINCT order_id, batch_id, order_status FROM order_status_log),
+     b AS (SELECT batch_id, lag(batch_id) OVER (ORDER BY batch_id) AS prev FROM (SELECT DISTINCT batch_id FROM s)),
+     cur AS (SELECT s.order_id, s.batch_id, s.order_status FROM s JOIN b USING (batch_id) WHERE b.prev IS NOT NULL),
+     prv AS (SELECT s.order_id, b.batch_id, s.order_status FROM s JOIN b ON s.batch_id = b.prev)
+SELECT coalesce(cur.batch_id, prv.batch_id) AS batch_id,
+       coalesce(cur.order_id, prv.order_id) AS order_id,
+       CASE WHEN prv.order_id IS NULL THEN 'new' WHEN cur.order_id IS NULL THEN 'vanished' ELSE 'changed' END AS change,
+       prv.order_status AS old_status, cur.order_status AS new_status
+FROM cur FULL OUTER JOIN prv ON cur.order_id = prv.order_id AND cur.batch_id = prv.batch_id
+WHERE prv.order_id IS NULL OR cur.order_id IS NULL OR cur.order_status IS DISTINCT FROM prv.order_status
+"""
