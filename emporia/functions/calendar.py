@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: str | Column) -> Column:
@@ -20,7 +23,7 @@ def _col(c: str | Column) -> Column:
 
 def wall_clock(ts: str | Column, tz: str = "UTC") -> Column:
     """Wall-clock time (``TIMESTAMP_NTZ``) of instant ``ts`` in zone ``tz``; null stays null."""
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_NTZ)
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())
     if tz.upper() in ("UTC", "Z", "+00:00"):
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
@@ -46,7 +49,7 @@ def date_start_instant(d: str | Column, tz: str = "UTC") -> Column:
 
 def _ntz_micros(ntz: Column) -> Column:
     # microseconds between the UTC epoch and a UTC wall-clock time
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ntz)
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz)
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A word is a maximal run of Unicode letters and digits (Java regex classes).
 WORD_PATTERN = r"[\p{L}\p{N}]+"
@@ -33,7 +34,7 @@ def standard_city(raw: str | Column) -> Column:
     return F.when(col.contains("@"), F.lit(None).cast("string")).otherwise(unsuffixed)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkd(values: pd.Series) -> pd.Series:
     """Unicode NFKD decomposition (Spark has no built-in for it), Arrow-batched."""
     return values.map(lambda v: None if v is None else unicodedata.normalize("NFKD", v))

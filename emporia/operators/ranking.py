@@ -50,7 +50,7 @@ def count_below(df: DataFrame, value_col: str, out_col: str = "below", buckets:
     offsets = sizes.select(
         "_bucket", (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset")
     )
-    w = Window.partitionBy("_bucket").orderBy(value_col)
+    w = Window.partitionBy("_bucket").orderBy(F.col(value_col).asc_nulls_last())
     ranked = tagged.withColumn("_r", F.when(F.col(value_col).isNotNull(), F.rank().over(w)))
     return (
         ranked.join(F.broadcast(offsets), "_bucket", "left")
