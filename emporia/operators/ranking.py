@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,19 +34,26 @@ def top_k_per_group(
     return survivors.withColumn(rank_col, F.row_number().over(w2).cast("int")).where(F.col(rank_col) <= k)
 
 
-def count_below(df: DataFrame, value_col: str, out_col: str = "below", buckets: int = 256) -> DataFrame:
+def count_below(df: DataFrame, value_col: str, out_col: str = "below", rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add, for each row, the number of rows whose ``value_col`` is strictly smaller (nulls excluded).
 
-    A global rank without a global window: values are cut into ``buckets`` ranges at approximate
-    quantiles (equal values always share a range), each range is ranked on its own, and the row
-    counts of lower ranges (a table of ``buckets`` rows) give each range's offset.
+    A global rank without a global window: values are cut into ranges at approximate quantiles
+    (about ``rows_per_bucket`` rows each; equal values always share a range), each range is ranked
+    on its own, and the row counts of lower ranges (a table with one row per range) give each
+    range's offset.  Ranges are assigned by binary search over the cut points.
     """
     vals = df.where(F.col(value_col).isNotNull())
-    cuts = sorted(set(vals.approxQuantile(value_col, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))))
-    bucket = F.lit(0)
-    for c in cuts:
-        bucket = bucket + F.when(F.col(value_col) >= F.lit(c), 1).otherwise(0)
-    tagged = df.withColumn("_bucket", bucket)
+    n = vals.count()
+    buckets = max(1, min(4096, -(-n // rows_per_bucket)))
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = sorted(set(vals.approxQuantile(value_col, probs, 1.0 / (4 * buckets))))
+        splits = [-float("inf"), *cuts, float("inf")]
+        tagged = Bucketizer(splits=splits, inputCol="_v", outputCol="_bucket", handleInvalid="keep").transform(
+            df.withColumn("_v", F.col(value_col).cast("double"))
+        ).drop("_v")
+    else:
+        tagged = df.withColumn("_bucket", F.lit(0.0))
     sizes = tagged.where(F.col(value_col).isNotNull()).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket", (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset")
