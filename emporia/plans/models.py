@@ -65,10 +65,14 @@ def delivery_profiles(train: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_profile(test: DataFrame, train: DataFrame) -> DataFrame:
+    """Attach each test order's state profile ``q``; unseen states get the overall profile,
+    a fixed-size array fetched once and inlined as a literal."""
     per_state, overall = delivery_profiles(train)
     prof = broadcast_if_small(per_state)
     joined = test.join(prof, test.customer_state.eqNullSafe(prof.customer_state), "left").drop(prof.customer_state)
-    return joined.join(F.broadcast(overall), how="inner", on=F.lit(True)).withColumn("q", F.coalesce("q", "q_all")).drop("q_all")
+    q_all = overall.first()["q_all"] or []
+    fallback = F.array(*[F.lit(float(v)) for v in q_all]) if q_all else F.lit(None).cast("array<double>")
+    return joined.withColumn("q", F.coalesce("q", fallback))
 
 
 def delivery_days_regressor(spark: SparkSession, root: str) -> DataFrame:

@@ -72,11 +72,11 @@ def extract_diff(log: DataFrame) -> DataFrame:
             F.col("batch_id").alias("prev_batch"), F.lead("batch_id").over(Window.orderBy("batch_id")).alias("batch_id")
         ).where(F.col("batch_id").isNotNull())
     )
-    first_batch = batches.agg(F.min("batch_id").alias("b0"))
     previous = s.join(calendar, s.batch_id == calendar.prev_batch).select(
         "order_id", calendar.batch_id.alias("batch_id"), F.col("order_status").alias("old_status"), F.lit(True).alias("_was")
     )
-    current = s.join(F.broadcast(first_batch), s.batch_id != F.col("b0")).select(
+    # every batch but the first has a previous one, so it appears in the calendar
+    current = s.join(calendar.select("batch_id"), "batch_id").select(
         "order_id", "batch_id", F.col("order_status").alias("new_status"), F.lit(True).alias("_is")
     )
     both = current.join(previous, ["order_id", "batch_id"], "full_outer")
