@@ -6,8 +6,6 @@ A row's identity is the whole typed row: null equals null, NaN equals NaN and -0
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +13,14 @@ from pyspark.sql import functions as F
 def new_records(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """Distinct rows of ``incoming`` equal to no row of ``existing``, comparing all columns.
 
-    Copies are collapsed first, with a map-side partial aggregate, so a row repeated many times
-    costs one row in the shuffle; the null-safe anti join then compares whole rows.  Both frames
-    must have the same column names and types.
+    Incoming and existing rows are tagged and grouped together by the whole row: a group holds
+    new rows exactly when none of its members came from ``existing``.  Grouping treats null as
+    equal to null and normalises NaN and -0.0, copies are combined map side before the single
+    shuffle, and each side is shuffled once (a null-safe anti join after a distinct would shuffle
+    the incoming rows twice).  Both frames must have the same column names and types.
     """
     if incoming.columns != existing.columns:
         raise ValueError("incoming and existing rows must have the same columns")
-    left = incoming.dropDuplicates().alias("_in")
-    right = existing.alias("_lake")
-    cond = reduce(
-        lambda a, b: a & b,
-        [F.col(f"_in.`{c}`").eqNullSafe(F.col(f"_lake.`{c}`")) for c in incoming.columns],
-    )
-    return left.join(right, cond, "left_anti").select(*[F.col(f"_in.`{c}`").alias(c) for c in incoming.columns])
+    cols = incoming.columns
+    tagged = incoming.withColumn("_seen", F.lit(False)).unionByName(existing.withColumn("_seen", F.lit(True)))
+    return tagged.groupBy(*cols).agg(F.max("_seen").alias("_seen")).where(~F.col("_seen")).select(*cols)

@@ -36,20 +36,67 @@ def baskets(spark: SparkSession, root: str) -> DataFrame:
     return links.lines(spark, root).select("order_id", "product_id").dropDuplicates()
 
 
-def product_pair_co_purchases(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:
-    """Unordered pairs of different products bought together in at least ``min_orders`` orders.
+def _pairs_within(members: DataFrame, group: list[str]) -> DataFrame:
+    """(group..., product_a, product_b) for each unordered pair of products of a group."""
+    left = members.select(*group, F.col("product_id").alias("product_a"))
+    right = members.select(*group, F.col("product_id").alias("product_b"))
+    return left.join(right, group).where(F.col("product_a") < F.col("product_b"))
 
-    A product in fewer than ``min_orders`` orders cannot be in such a pair, so baskets are first
-    cut to products with enough support; pairs are then formed per order by a self-join on
-    ``order_id`` and counted with a map-side-combined aggregate.
+
+def co_purchase_counts(baskets_df: DataFrame, min_orders: int = 2, large_basket: int = 1000) -> DataFrame:
+    """(product_a, product_b, orders) for pairs in at least ``min_orders`` (>= 2) baskets.
+
+    ``baskets_df`` holds distinct (order_id, product_id).  Products in fewer than ``min_orders``
+    baskets are dropped first.  Baskets with at most ``large_basket`` products enumerate their
+    pairs; a larger basket never does:
+
+    * a pair seen in some small basket gets the number of large baskets holding both products
+      through two membership joins;
+    * a pair seen only in large baskets lies in the intersection of two of them, so pairs are
+      enumerated inside intersections of large-basket pairs only, and a pair found in ``c`` such
+      intersections lies in k baskets with k(k-1)/2 = c.
+
+    So one huge basket costs a membership lookup per pair of the small baskets, not the square of
+    its size.
     """
-    b = baskets(spark, root)
-    support = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("_s")).where(F.col("_s") >= min_orders).select("product_id")
-    kept = b.join(support, "product_id", "left_semi")
-    left = kept.select("order_id", F.col("product_id").alias("product_a"))
-    right = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    support = baskets_df.groupBy("product_id").agg(F.count(F.lit(1)).alias("_s")).where(F.col("_s") >= min_orders)
+    kept = baskets_df.join(support.select("product_id"), "product_id", "left_semi")
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_m"))
+    tagged = kept.join(sizes, "order_id").checkpoint()
+    small = tagged.where(F.col("_m") <= large_basket).select("order_id", "product_id")
+    large = tagged.where(F.col("_m") > large_basket).select("order_id", "product_id")
+
+    small_counts = _pairs_within(small, ["order_id"]).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_small")).checkpoint()
+    in_a = large.select(F.col("order_id").alias("_h"), F.col("product_id").alias("product_a"))
+    in_b = large.select(F.col("order_id").alias("_h"), F.col("product_id").alias("product_b"))
+    large_of_small = (
+        small_counts.select("product_a", "product_b")
+        .join(in_a, "product_a")
+        .join(in_b, ["product_b", "_h"])
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("_large"))
+    )
+    seen_small = small_counts.join(large_of_small, ["product_a", "product_b"], "left").select(
+        "product_a", "product_b", (F.col("_small") + F.coalesce("_large", F.lit(0))).alias("orders")
+    )
+
+    shared = large.groupBy("product_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2).select("product_id")
+    m2 = large.join(shared, "product_id", "left_semi")
+    common = (
+        m2.select(F.col("order_id").alias("_h1"), "product_id")
+        .join(m2.select(F.col("order_id").alias("_h2"), "product_id"), "product_id")
+        .where(F.col("_h1") < F.col("_h2"))
+    )
+    c = _pairs_within(common, ["_h1", "_h2"]).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_c"))
+    only_large = c.join(small_counts.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti").select(
+        "product_a", "product_b", F.round((F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * F.col("_c"))) / 2).cast("bigint").alias("orders")
+    )
+    return seen_small.unionByName(only_large).where(F.col("orders") >= min_orders)
+
+
+def product_pair_co_purchases(spark: SparkSession, root: str, min_orders: int = 2, large_basket: int = 1000) -> DataFrame:
+    """Unordered pairs of different products bought together in at least ``min_orders`` orders."""
+    return co_purchase_counts(baskets(spark, root), min_orders, large_basket)
 
 
 def frequent_category_itemsets(spark: SparkSession, root: str, min_share: float = 0.0005, min_count: int = 2) -> DataFrame:

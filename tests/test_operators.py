@@ -119,3 +119,24 @@ def test_standard_city_laws(spark):
     raw = ["São Paulo", "sao paulo", "  SAO   PAULO ", "São Paulo / SP", "Sao  Paulo / sp", "x@y.com", None]
     got = [r[0] for r in spark.createDataFrame([(c,) for c in raw], "c string").select(standard_city("c")).collect()]
     assert got == ["sao paulo"] * 5 + [None, None]
+
+
+def test_co_purchase_counts_match_brute_force_with_large_baskets(spark):
+    from itertools import combinations
+
+    from emporia.plans.products import co_purchase_counts
+
+    rng = random.Random(5)
+    baskets = {f"o{i}": set(rng.sample(range(12), rng.randint(1, 4))) for i in range(60)}
+    baskets.update({f"big{i}": set(rng.sample(range(12), 9)) | {20, 21} for i in range(3)})
+    baskets["huge"] = set(range(30))
+    rows = [(o, f"p{p:02d}") for o, ps in baskets.items() for p in ps]
+    want = {}
+    for ps in baskets.values():
+        for a, b in combinations(sorted(f"p{p:02d}" for p in ps), 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    want = {k: v for k, v in want.items() if v >= 2}
+    df = spark.createDataFrame(rows, "order_id string, product_id string")
+    for threshold in (5, 1000):
+        got = {(r[0], r[1]): r[2] for r in co_purchase_counts(df, 2, large_basket=threshold).collect()}
+        assert got == want
