@@ -2,42 +2,107 @@
 
 For sorted values v_0..v_{n-1}, percentile q is the value at position q(n-1), interpolated
 between its neighbours.  Equal values are first collapsed into (value, count) pairs with a
-map-side aggregate, then a running count over the group's ordered values finds the two ranks
-each percentile needs.  The sort runs in Spark's window operator, which spills to disk, so a
-large group does not have to fit in memory.
+map-side aggregate.
+
+No task sorts a whole large group.  Groups of at most ``band_rows`` values are ranked directly.
+For larger groups a quantile sketch (``percentile_approx``, whose accuracy is chosen from the
+largest group) brackets each needed rank by two values; the exact number of values below the
+bracket is counted with an aggregate, and only the values inside the bracket - at most about
+``band_rows`` - are sorted to find the exact value.  A bracket that misses its rank (which the
+sketch's error bound rules out) is detected and that group is ranked directly.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(
-    df: DataFrame, group_cols: list[str], value_col: str, qs: dict[str, float], count_col: str = "n"
-) -> DataFrame:
-    """One row per group: ``count_col`` (non-null values) and one column per entry of ``qs``."""
-    vals = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*group_cols).orderBy(value_col)
-    wg = Window.partitionBy(*group_cols)
-    ranked = (
-        vals.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
-        .withColumn("_n", F.sum("_c").over(wg))
-    )
-    # value v covers 0-based ranks [_lo, _hi); percentile q needs ranks floor(q(n-1)) and ceil(q(n-1))
-    aggs = [F.first("_n").alias(count_col)]
+def _pick(ranked: DataFrame, keys: list[str], qs: dict[str, float], n_col: str) -> DataFrame:
+    """From rows (keys, v, _lo, _hi, n) where a value covers 0-based ranks [_lo, _hi), take the
+    values at floor/ceil of q(n-1) and interpolate."""
+    aggs = [F.max(n_col).alias(n_col)]
     for name, q in qs.items():
-        pos = F.lit(q) * (F.col("_n") - 1)
+        pos = F.lit(q) * (F.col(n_col) - 1)
         lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
         at_lo = (F.col("_lo") <= lo_rank) & (lo_rank < F.col("_hi"))
         at_hi = (F.col("_lo") <= hi_rank) & (hi_rank < F.col("_hi"))
-        v = F.col(value_col).cast("double")
-        aggs.append(F.max(F.when(at_lo, v)).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(at_hi, v)).alias(f"_{name}_hi"))
-        aggs.append(F.max(F.when(at_lo, pos - lo_rank)).alias(f"_{name}_frac"))
-    out = ranked.groupBy(*group_cols).agg(*aggs)
+        aggs += [
+            F.max(F.when(at_lo, F.col("_v"))).alias(f"_{name}_lo"),
+            F.max(F.when(at_hi, F.col("_v"))).alias(f"_{name}_hi"),
+            F.max(F.when(at_lo, pos - lo_rank)).alias(f"_{name}_f"),
+        ]
+    out = ranked.groupBy(*keys).agg(*aggs)
     for name in qs:
-        lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
-        out = out.withColumn(name, lo + (hi - lo) * frac).drop(f"_{name}_lo", f"_{name}_hi", f"_{name}_frac")
+        lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
+        out = out.withColumn(name, lo + (hi - lo) * frac).drop(f"_{name}_lo", f"_{name}_hi", f"_{name}_f")
     return out
+
+
+def _direct(vals: DataFrame, group_cols: list[str], counts: DataFrame, qs: dict[str, float], count_col: str) -> DataFrame:
+    """Rank every distinct value of each group (groups known to be small enough)."""
+    w = Window.partitionBy(*group_cols).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = vals.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    ranked = ranked.join(counts, group_cols)
+    return _pick(ranked, group_cols, qs, count_col)
+
+
+def exact_percentiles(
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    qs: dict[str, float],
+    count_col: str = "n",
+    band_rows: int = 2_000_000,
+) -> DataFrame:
+    """One row per group: ``count_col`` (non-null values) and one double column per entry of ``qs``."""
+    vals = (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(*group_cols, F.col(value_col).cast("double").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .checkpoint()
+    )
+    counts = vals.groupBy(*group_cols).agg(F.sum("_c").alias(count_col))
+    n_max = counts.agg(F.max(count_col)).first()[0] or 0
+    if n_max <= band_rows:
+        return _direct(vals, group_cols, counts, qs, count_col)
+
+    big_counts = counts.where(F.col(count_col) > band_rows)
+    small_part = _direct(vals.join(counts.where(F.col(count_col) <= band_rows).select(*group_cols), group_cols, "left_semi"),
+                         group_cols, counts.where(F.col(count_col) <= band_rows), qs, count_col)
+
+    accuracy = int(min(10_000_000, max(10_000, 8 * n_max // band_rows)))
+    delta = 2.0 / accuracy
+    big_vals = vals.join(big_counts.select(*group_cols), group_cols, "left_semi")
+    probes: list[float] = []
+    for q in qs.values():
+        probes += [max(0.0, q - delta), min(1.0, q + delta)]
+    raw = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).cast("double").alias("_v"))
+    raw = raw.join(big_counts.select(*group_cols), group_cols, "left_semi")
+    bounds = raw.groupBy(*group_cols).agg(F.percentile_approx("_v", probes, accuracy).alias("_b"))
+
+    parts = []
+    for i, (name, q) in enumerate(qs.items()):
+        lo_b, hi_b = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
+        framed = big_vals.join(bounds.select(*group_cols, lo_b.alias("_L"), hi_b.alias("_U")), group_cols)
+        below = framed.groupBy(*group_cols).agg(F.coalesce(F.sum(F.when(F.col("_v") < F.col("_L"), F.col("_c"))), F.lit(0)).alias("_below"))
+        band = framed.where((F.col("_v") >= F.col("_L")) & (F.col("_v") <= F.col("_U")))
+        w = Window.partitionBy(*group_cols).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = (
+            band.withColumn("_cum", F.sum("_c").over(w))
+            .join(below, group_cols)
+            .withColumn("_hi", F.col("_below") + F.col("_cum"))
+            .withColumn("_lo", F.col("_hi") - F.col("_c"))
+            .join(big_counts, group_cols)
+        )
+        picked = _pick(ranked, group_cols, {name: q}, count_col)
+        parts.append(picked)
+    big_part = reduce(lambda a, b: a.join(b.drop(count_col), group_cols), parts)
+    missed = big_part.where(reduce(lambda a, b: a | b, [F.col(name).isNull() for name in qs]))
+    if not missed.isEmpty():
+        redo = missed.select(*group_cols)
+        fixed = _direct(vals.join(redo, group_cols, "left_semi"), group_cols, big_counts.join(redo, group_cols, "left_semi"), qs, count_col)
+        big_part = big_part.join(redo, group_cols, "left_anti").unionByName(fixed)
+    return small_part.unionByName(big_part.select(*small_part.columns))

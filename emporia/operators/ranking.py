@@ -67,12 +67,13 @@ def count_below(df: DataFrame, value_col: str, out_col: str = "below", rows_per_
     )
 
 
-def dense_index(df: DataFrame, key_col: str, out_col: str = "idx", buckets: int = 256) -> DataFrame:
-    """Distinct values of ``key_col`` numbered 0..n-1 without a global sort: hash buckets are
-    numbered on their own and offset by the sizes of lower buckets."""
-    keys = df.select(key_col).where(F.col(key_col).isNotNull()).distinct().withColumn(
-        "_bucket", F.pmod(F.xxhash64(key_col), F.lit(buckets))
-    )
+def dense_index(df: DataFrame, key_col: str, out_col: str = "idx", rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Distinct values of ``key_col`` numbered 0..n-1 without a global sort: keys are spread over
+    hash buckets of about ``rows_per_bucket`` keys, each bucket is numbered on its own and offset
+    by the sizes of the buckets before it."""
+    keys = df.select(key_col).where(F.col(key_col).isNotNull()).distinct().checkpoint()
+    buckets = max(1, min(4096, -(-keys.count() // rows_per_bucket)))
+    keys = keys.withColumn("_bucket", F.pmod(F.xxhash64(key_col), F.lit(buckets)))
     sizes = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket", F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset")

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from emporia.functions.calendar import local_date, wall_clock, with_calendar_parts
@@ -28,7 +29,7 @@ def test_count_below_matches_brute_force(spark):
 
 def test_dense_index_numbers_each_key_once(spark):
     df = spark.createDataFrame([(str(i % 37),) for i in range(300)] + [(None,)], "k string")
-    idx = dense_index(df, "k", buckets=5).collect()
+    idx = dense_index(df, "k", rows_per_bucket=8).collect()
     assert sorted(r["idx"] for r in idx) == list(range(37))
     assert len({r["k"] for r in idx}) == 37
 
@@ -44,12 +45,13 @@ def test_top_k_per_group_matches_sorting(spark):
         assert [(r["s"], r["rank"]) for r in have] == [(w[1], i + 1) for i, w in enumerate(want)]
 
 
-def test_exact_percentiles_match_numpy_linear(spark):
+@pytest.mark.parametrize("band_rows", [2_000_000, 15])
+def test_exact_percentiles_match_numpy_linear(spark, band_rows):
     rng = np.random.default_rng(3)
     data = {g: [float(x) for x in rng.integers(0, 20, n)] for g, n in (("a", 1), ("b", 2), ("c", 101), ("d", 57))}
     rows = [(g, v) for g, vs in data.items() for v in vs] + [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9, "p99": 0.99}).collect()}
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, band_rows=band_rows).collect()}
     for g, vs in data.items():
         assert got[g]["n"] == len(vs)
         for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
