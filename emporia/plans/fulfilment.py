@@ -185,3 +185,25 @@ LEFT JOIN (SELECT DISTINCT customer_id, customer_unique_id, customer_state FROM
 LEFT JOIN (SELECT DISTINCT seller_id, seller_state FROM sellers) s ON l.seller_id = s.seller_id
 LEFT JOIN {CATEGORIES} cat ON l.product_id = cat.product_id
 """
+
+
+def delivery_time_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer state: deliveries, the share delivered on or before the estimated date, and
+    exact p10, p50 and p90 of delivery days - the distribution the delivery models learn from."""
+    from emporia.operators.quantiles import exact_percentiles
+
+    d = deliveries(spark, root)
+    on_time = local_date("order_delivered_customer_date") <= F.col("order_estimated_delivery_date")
+    share = d.groupBy("customer_state").agg(F.avg(F.coalesce(on_time, F.lit(False)).cast("double")).alias("on_time_share"))
+    pct = exact_percentiles(d, ["customer_state"], "days", {"p10_days": 0.1, "p50_days": 0.5, "p90_days": 0.9}, count_col="deliveries")
+    return pct.join(share, pct.customer_state.eqNullSafe(share.customer_state)).select(
+        pct.customer_state, "deliveries", "on_time_share", "p10_days", "p50_days", "p90_days"
+    )
+
+
+DELIVERY_TIME_PROFILES_SQL = f"""
+SELECT customer_state, count(*) AS deliveries,
+       avg(CASE WHEN coalesce(CAST(order_delivered_customer_date AT TIME ZONE 'UTC' AS DATE) <= order_estimated_delivery_date, false) THEN 1.0 ELSE 0.0 END) AS on_time_share,
+       quantile_cont(days, 0.1) AS p10_days, quantile_cont(days, 0.5) AS p50_days, quantile_cont(days, 0.9) AS p90_days
+FROM {_DELIVERIES} GROUP BY 1
+"""

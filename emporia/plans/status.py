@@ -146,3 +146,58 @@ SELECT coalesce(cur.batch_id, prv.batch_id) AS batch_id,
 FROM cur FULL OUTER JOIN prv ON cur.order_id = prv.order_id AND cur.batch_id = prv.batch_id
 WHERE prv.order_id IS NULL OR cur.order_id IS NULL OR cur.order_status IS DISTINCT FROM prv.order_status
 """
+
+
+def batch_date(col: str) -> F.Column:
+    """The extract date encoded in a yyyymmdd batch id."""
+    return F.to_date(F.col(col).cast("string"), "yyyyMMdd")
+
+
+def status_dwell_times(log: DataFrame) -> DataFrame:
+    """Per status: how long orders stayed in it, from the closed runs of the status history.
+
+    A run is closed when a later run of another status follows it; its dwell time is the number
+    of days between the extract that first showed the status and the extract that first showed
+    the next one.  Output per order_status: closed_runs, open_runs (runs still current), and
+    avg_days, p50_days and p90_days over closed runs (exact, interpolated percentiles).
+    """
+    from emporia.operators.quantiles import exact_percentiles
+
+    runs = status_history_scd2(log)
+    closed = runs.where(F.col("valid_to_batch").isNotNull()).select(
+        "order_status", F.datediff(batch_date("valid_to_batch"), batch_date("valid_from_batch")).cast("double").alias("days")
+    )
+    pct = exact_percentiles(closed, ["order_status"], "days", {"p50_days": 0.5, "p90_days": 0.9}, count_col="closed_runs")
+    avg = closed.groupBy("order_status").agg(F.avg("days").alias("avg_days"))
+    open_runs = runs.where(F.col("is_current")).groupBy("order_status").agg(F.count(F.lit(1)).alias("open_runs"))
+    return (
+        open_runs.join(pct, "order_status", "full_outer")
+        .join(avg, "order_status", "left")
+        .select(
+            "order_status",
+            F.coalesce("closed_runs", F.lit(0)).cast("bigint").alias("closed_runs"),
+            F.coalesce("open_runs", F.lit(0)).cast("bigint").alias("open_runs"),
+            "avg_days",
+            "p50_days",
+            "p90_days",
+        )
+    )
+
+
+def status_dwell_times_query(spark: SparkSession, root: str) -> DataFrame:
+    return status_dwell_times(lake_rows(spark, root, "order_status_log"))
+
+
+STATUS_DWELL_TIMES_SQL = f"""
+WITH runs AS ({ORDER_STATUS_HISTORY_SCD2_SQL}),
+     closed AS (SELECT order_status,
+                       CAST(date_diff('day', strptime(CAST(valid_from_batch AS VARCHAR), '%Y%m%d'),
+                                             strptime(CAST(valid_to_batch AS VARCHAR), '%Y%m%d')) AS DOUBLE) AS days
+                FROM runs WHERE valid_to_batch IS NOT NULL),
+     c AS (SELECT order_status, count(*) AS closed_runs, avg(days) AS avg_days,
+                  quantile_cont(days, 0.5) AS p50_days, quantile_cont(days, 0.9) AS p90_days FROM closed GROUP BY 1),
+     o AS (SELECT order_status, count(*) AS open_runs FROM runs WHERE is_current GROUP BY 1)
+SELECT coalesce(c.order_status, o.order_status) AS order_status, coalesce(c.closed_runs, 0) AS closed_runs,
+       coalesce(o.open_runs, 0) AS open_runs, c.avg_days, c.p50_days, c.p90_days
+FROM c FULL OUTER JOIN o ON c.order_status = o.order_status
+"""

@@ -48,7 +48,7 @@ def test_top_k_per_group_matches_sorting(spark):
 @pytest.mark.parametrize("band_rows", [2_000_000, 15])
 def test_exact_percentiles_match_numpy_linear(spark, band_rows):
     rng = np.random.default_rng(3)
-    data = {g: [float(x) for x in rng.integers(0, 20, n)] for g, n in (("a", 1), ("b", 2), ("c", 101), ("d", 57))}
+    data = {g: [float(x) for x in rng.integers(0, 20, n)] for g, n in (("a", 1), ("b", 2), ("c", 101), ("d", 57), (None, 33))}
     rows = [(g, v) for g, vs in data.items() for v in vs] + [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, band_rows=band_rows).collect()}
