@@ -84,3 +84,32 @@ def dense_index(df: DataFrame, key_col: str, out_col: str = "idx", rows_per_buck
         .join(F.broadcast(offsets), "_bucket")
         .select(key_col, (F.col("_offset") + F.col("_r") - 1).cast("int").alias(out_col))
     )
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, rows_per_range: int = 1_000_000) -> DataFrame:
+    """Add the largest ``value_col`` among rows that come earlier by ``order_col`` (null for the first).
+
+    ``order_col`` must be unique.  Rows are cut into ranges of about ``rows_per_range`` by
+    approximate quantiles of ``order_col``; each range takes a running maximum on its own, and the
+    maxima of all earlier ranges come from a table with one row per range.
+    """
+    n = df.count()
+    ranges = max(1, min(4096, -(-n // rows_per_range)))
+    if ranges > 1:
+        cuts = sorted(set(df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))))
+        tagged = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_o", outputCol="_range").transform(
+            df.withColumn("_o", F.col(order_col).cast("double"))
+        ).drop("_o")
+    else:
+        tagged = df.withColumn("_range", F.lit(0.0))
+    range_max = tagged.groupBy("_range").agg(F.max(value_col).alias("_rmax"))
+    earlier_ranges = range_max.select(
+        "_range", F.max("_rmax").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev")
+    )
+    w = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.withColumn("_within", F.max(value_col).over(w))
+    return (
+        within.join(F.broadcast(earlier_ranges), "_range")
+        .withColumn(out_col, F.greatest("_prev", "_within"))
+        .drop("_range", "_prev", "_within")
+    )

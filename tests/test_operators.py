@@ -142,3 +142,18 @@ def test_co_purchase_counts_match_brute_force_with_large_baskets(spark):
     for threshold in (5, 1000):
         got = {(r[0], r[1]): r[2] for r in co_purchase_counts(df, 2, large_basket=threshold).collect()}
         assert got == want
+
+
+@pytest.mark.parametrize("rows_per_range", [1_000_000, 7])
+def test_max_before_matches_prefix_maximum(spark, rows_per_range):
+    from emporia.operators.ranking import max_before
+
+    rng = random.Random(6)
+    rows = [(i * 3 + rng.randint(0, 2), rng.choice([None, rng.randint(0, 100)])) for i in range(80)]
+    df = spark.createDataFrame(rows, "seq long, v int")
+    got = {r["seq"]: r["m"] for r in max_before(df, "seq", "v", "m", rows_per_range=rows_per_range).collect()}
+    best = None
+    for seq, v in sorted(rows):
+        assert got[seq] == best
+        if v is not None:
+            best = v if best is None else max(best, v)
