@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporia.lineage import materialize
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
     """(node, component) for every node on an edge; component is the smallest node id reachable."""
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    sym = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).dropDuplicates().checkpoint()
-    labels = sym.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node").checkpoint()
+    sym = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).dropDuplicates().transform(materialize)
+    labels = sym.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node").transform(materialize)
     for _ in range(max_rounds):
         # the smallest label among each node's neighbours
         nbr = (
@@ -28,7 +30,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         nxt = (
             labels.join(nbr, "node", "left")
             .select("node", F.least("label", F.coalesce("nbr_label", "label")).alias("label"), (F.col("nbr_label") < F.col("label")).alias("_changed"))
-            .checkpoint()
+            .transform(materialize)
         )
         if nxt.where(F.col("_changed")).isEmpty():
             return nxt.select("node", F.col("label").alias("component"))

@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.lineage import materialize
+
 
 def _join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     """Join on ``cols`` with null equal to null, so a null group is a group like any other."""
@@ -73,7 +75,7 @@ def exact_percentiles(
         df.where(F.col(value_col).isNotNull())
         .groupBy(*group_cols, F.col(value_col).cast("double").alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
-        .checkpoint()
+        .transform(materialize)
     )
     counts = vals.groupBy(*group_cols).agg(F.sum("_c").alias(count_col))
     n_max = counts.agg(F.max(count_col)).first()[0] or 0

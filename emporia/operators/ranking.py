@@ -6,6 +6,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.lineage import materialize
+
 # Sub-groups a group is split into before the first ranking pass.
 SPREAD = 64
 
@@ -71,7 +73,7 @@ def dense_index(df: DataFrame, key_col: str, out_col: str = "idx", rows_per_buck
     """Distinct values of ``key_col`` numbered 0..n-1 without a global sort: keys are spread over
     hash buckets of about ``rows_per_bucket`` keys, each bucket is numbered on its own and offset
     by the sizes of the buckets before it."""
-    keys = df.select(key_col).where(F.col(key_col).isNotNull()).distinct().checkpoint()
+    keys = df.select(key_col).where(F.col(key_col).isNotNull()).distinct().transform(materialize)
     buckets = max(1, min(4096, -(-keys.count() // rows_per_bucket)))
     keys = keys.withColumn("_bucket", F.pmod(F.xxhash64(key_col), F.lit(buckets)))
     sizes = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.calendar import local_date, year_month
 from emporia.functions.money import cents
+from emporia.lineage import materialize
 from emporia.operators.graph import connected_components
 from emporia.operators.ranking import count_below
 from emporia.plans import links
@@ -48,7 +49,7 @@ def rfm_values(spark: SparkSession, root: str, reference_date: dt.date = REFEREN
 def customer_rfm_scores(spark: SparkSession, root: str, reference_date: dt.date = REFERENCE_DATE) -> DataFrame:
     """RFM values with quintile scores 1-5 from the share of persons with a strictly smaller value;
     equal values get equal scores."""
-    v = rfm_values(spark, root, reference_date).checkpoint()
+    v = rfm_values(spark, root, reference_date).transform(materialize)
     n = v.count()
     for col, out in (("recency_days", "_br"), ("frequency", "_bf"), ("monetary", "_bm")):
         v = count_below(v, col, out)
@@ -133,14 +134,14 @@ def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 5, seed: i
     z = feats.select(
         "customer_unique_id",
         *[((F.col(c) - stats[f"{c}_mu"]) / (stats[f"{c}_sd"] or 1.0)).alias(c) for c in "rfm"],
-    ).checkpoint()
+    ).transform(materialize)
     vec = VectorAssembler(inputCols=["r", "f", "m"], outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, featuresCol="features", predictionCol="segment").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(z, centres)
     for _ in range(50):
         new_centres = _centres(assigned, k, centres)
-        reassigned = _assign(z, new_centres).checkpoint()
+        reassigned = _assign(z, new_centres).transform(materialize)
         moved = reassigned.join(assigned.withColumnRenamed("segment", "_old"), "customer_unique_id").where(
             F.col("segment") != F.col("_old")
         )

@@ -10,6 +10,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.lineage import materialize
 from emporia.operators.joins import broadcast_if_small
 from emporia.operators.ranking import dense_index
 from emporia.plans import links
@@ -62,11 +63,11 @@ def co_purchase_counts(baskets_df: DataFrame, min_orders: int = 2, large_basket:
     support = baskets_df.groupBy("product_id").agg(F.count(F.lit(1)).alias("_s")).where(F.col("_s") >= min_orders)
     kept = baskets_df.join(support.select("product_id"), "product_id", "left_semi")
     sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_m"))
-    tagged = kept.join(sizes, "order_id").checkpoint()
+    tagged = kept.join(sizes, "order_id").transform(materialize)
     small = tagged.where(F.col("_m") <= large_basket).select("order_id", "product_id")
     large = tagged.where(F.col("_m") > large_basket).select("order_id", "product_id")
 
-    small_counts = _pairs_within(small, ["order_id"]).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_small")).checkpoint()
+    small_counts = _pairs_within(small, ["order_id"]).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_small")).transform(materialize)
     in_a = large.select(F.col("order_id").alias("_h"), F.col("product_id").alias("product_a"))
     in_b = large.select(F.col("order_id").alias("_h"), F.col("product_id").alias("product_b"))
     large_of_small = (
@@ -106,7 +107,7 @@ def frequent_category_itemsets(spark: SparkSession, root: str, min_share: float
     categories).  Spark's parallel FP-growth mines the sets.
     """
     cats = links.with_category(links.lines(spark, root).select("order_id", "product_id"), spark, root)
-    sets = cats.groupBy("order_id").agg(F.array_sort(F.collect_set("category_english")).alias("items")).checkpoint()
+    sets = cats.groupBy("order_id").agg(F.array_sort(F.collect_set("category_english")).alias("items")).transform(materialize)
     n = sets.count()
     threshold = max(min_count, math.ceil(min_share * n))
     # FP-growth keeps sets with freq >= ceil(minSupport * n); half a basket below the threshold is exact
@@ -124,7 +125,7 @@ def approx_top_products(spark: SparkSession, root: str, share: float = 0.005) ->
     bound; only products above the share survive.
     """
     ln = links.lines(spark, root)
-    counts = ln.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate")).checkpoint()
+    counts = ln.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate")).transform(materialize)
     total = counts.agg(F.sum("lines_estimate")).first()[0] or 0
     return counts.where(F.col("lines_estimate") >= F.lit(share * total))
 
@@ -145,9 +146,9 @@ def product_recommendations(spark: SparkSession, root: str, k: int = 10, seed: i
         .groupBy("customer_unique_id", "product_id")
         .agg(F.count(F.lit(1)).cast("float").alias("strength"))
     )
-    users = dense_index(owned, "customer_unique_id", "user").checkpoint()
-    items = dense_index(owned, "product_id", "item").checkpoint()
-    ratings = owned.join(users, "customer_unique_id").join(items, "product_id").select("user", "item", "strength").checkpoint()
+    users = dense_index(owned, "customer_unique_id", "user").transform(materialize)
+    items = dense_index(owned, "product_id", "item").transform(materialize)
+    ratings = owned.join(users, "customer_unique_id").join(items, "product_id").select("user", "item", "strength").transform(materialize)
     als = ALS(
         userCol="user",
         itemCol="item",

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.lineage import materialize
 from emporia.sources import lake
 from emporia.sources.snapshot import lake_rows, read_extract
 from emporia.specs import SOURCE_TABLES, TableSpec
@@ -77,7 +78,7 @@ def quarantine(df: DataFrame, spec: TableSpec, lake_path: str, quarantine_path:
     """
     from emporia.plans.ingest import incremental_ingest
 
-    tagged = df.select(*spec.columns).withColumn("failed_rules", failed_rules(spec)).checkpoint()
+    tagged = df.select(*spec.columns).withColumn("failed_rules", failed_rules(spec)).transform(materialize)
     good = tagged.where(F.size("failed_rules") == 0).drop("failed_rules")
     bad = tagged.where(F.size("failed_rules") > 0)
     added = incremental_ingest(good, lake_path, spec)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.calendar import date_start_instant, hours_between
 from emporia.functions.text import WORD_PATTERN, words
+from emporia.lineage import materialize
 from emporia.operators.quantiles import exact_percentiles
 from emporia.plans import links
 from emporia.plans.reference_sql import CATEGORIES, LINES
@@ -118,7 +119,7 @@ def review_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
     pipeline = Pipeline(stages=[tokens, bigrams, tf1, tf2, idf1, idf2, assemble, lr])
     train = ex.where(~key_in_test("review_id"))
     test = ex.where(key_in_test("review_id"))
-    model = pipeline.fit(train.withColumn("label", F.col("label").cast("double")).checkpoint())
+    model = pipeline.fit(train.withColumn("label", F.col("label").cast("double")).transform(materialize))
     scored = model.transform(test)
     prob = _prob1()
     return scored.select(
