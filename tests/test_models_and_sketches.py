@@ -131,3 +131,66 @@ def test_recommendations_give_k_products_per_buyer(spark, k):
     recs = products.product_recommendations(spark, data_dir("sf0.001"), k=k)
     per = recs.groupBy("customer_unique_id").agg(F.count("*").alias("n"), F.countDistinct("product_id").alias("d")).collect()
     assert per and all(r["n"] == r["d"] <= k for r in per)
+
+
+def test_city_standardization_matches_python(spark):
+    import re
+    import unicodedata
+
+    import pyarrow.parquet as pq
+
+    from emporia.plans import geography
+
+    root = data_dir("odd")
+
+    def standard(raw):
+        if "@" in raw:
+            return None
+        s = "".join(ch for ch in unicodedata.normalize("NFKD", raw) if not unicodedata.combining(ch))
+        s = re.sub(r"\s+", " ", s.lower()).strip()
+        return re.sub(r" / [^\W\d_]+$", "", s)
+
+    want = Counter()
+    for table, col in geography.CITY_COLUMNS:
+        for raw in pq.read_table(f"{root}/{table}.parquet", columns=[col]).column(col).to_pylist():
+            if raw is not None:
+                want[(table, raw)] += 1
+    got = {(r[0], r[1]): (r[2], r[3]) for r in geography.city_name_standardization(spark, root).collect()}
+    assert {k: v[1] for k, v in got.items()} == dict(want)
+    assert all(got[k][0] == standard(k[1]) for k in got)
+
+
+def test_components_match_union_find_on_purchases(spark):
+    import pyarrow.parquet as pq
+
+    root = data_dir("sf0.01")
+    items = pq.read_table(f"{root}/order_items.parquet", columns=["order_id", "seller_id"]).to_pylist()
+    orders = pq.read_table(f"{root}/shop_orders.parquet", columns=["order_id", "customer_id"]).to_pylist()
+    people = pq.read_table(f"{root}/customers.parquet", columns=["customer_id", "customer_unique_id"]).to_pylist()
+    by_order, by_customer = {}, {}
+    for r in orders:
+        by_order.setdefault(r["order_id"], set()).add(r["customer_id"])
+    for r in people:
+        by_customer.setdefault(r["customer_id"], set()).add(r["customer_unique_id"])
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in items:
+        for c in by_order.get(r["order_id"], ()):
+            for u in by_customer.get(c, ()):
+                a, b = find("c:" + u), find("s:" + r["seller_id"])
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+    got = {r["node"]: r["component"] for r in customers.customer_seller_components(spark, root).collect()}
+    assert set(got) == set(parent)
+    smallest = {}
+    for n in parent:
+        root_n = find(n)
+        smallest[root_n] = min(smallest.get(root_n, n), n)
+    assert all(got[n] == smallest[find(n)] for n in parent)
