@@ -197,3 +197,32 @@ def test_upsert_updates_inserts_keeps_and_is_idempotent(spark, workdir):
     twice = ingest.upsert_by_key(once, updates, ["id"])
     assert sorted(tuple(r) for r in once.collect()) == [("1", "a"), ("2", "B"), ("3", "C")]
     assert sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in once.collect())
+
+
+def test_quarantine_splits_rows_and_counts_rules(spark, workdir):
+    from emporia.plans.quality import quarantine
+
+    spec = SOURCE_TABLES["order_reviews"]
+    import datetime as dt
+
+    day, ts = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    rows = [
+        ("r1", "o1", 5, None, "ok", day, ts),
+        ("r1", "o1", 5, None, "ok", day, ts),
+        ("r2", None, 0, None, None, day, ts),
+        (None, "o3", None, None, None, None, ts),
+        ("r4", "o4", 7, None, None, day, None),
+    ]
+    df = spark.createDataFrame(rows, spec.nullable_schema)
+    result = quarantine(df, spec, os.path.join(workdir, "lake"), os.path.join(workdir, "quarantine"))
+    assert result.good_rows == 1
+    bad = sorted((r["review_id"] or "", tuple(r["failed_rules"])) for r in result.bad_rows.collect())
+    assert bad == [
+        ("", ("review_id_null", "review_score_null", "review_creation_date_null")),
+        ("r2", ("order_id_null", "review_score_range")),
+        ("r4", ("review_answer_timestamp_null", "review_score_range")),
+    ]
+    counts = {r["rule"]: r["count"] for r in result.rule_counts.collect()}
+    assert counts == {"review_id_null": 1, "review_score_null": 1, "review_creation_date_null": 1, "order_id_null": 1,
+                      "review_score_range": 2, "review_answer_timestamp_null": 1}
+    assert lake.lake_scan(spark, os.path.join(workdir, "lake"), spec.nullable_schema).count() == 1
