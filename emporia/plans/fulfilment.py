@@ -10,7 +10,6 @@ from emporia.functions.money import cents
 from emporia.plans import links
 from emporia.plans.reference_sql import CATEGORIES, LINES
 from emporia.plans.reference_sql import cents as _c
-from emporia.sources.snapshot import read_extract
 
 CANCELED = ("canceled", "unavailable")
 
