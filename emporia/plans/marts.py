@@ -135,22 +135,27 @@ def calendar_parts_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_order_items_query(spark: SparkSession, root: str) -> DataFrame:
+    """Order-line mart over the distinct order_items rows: money in cents and the line total."""
     return fct_order_items(lake_rows(spark, root, "order_items"))
 
 
 def fct_order_payments_query(spark: SparkSession, root: str) -> DataFrame:
+    """Payment mart over the distinct order_payments rows: one row per order."""
     return fct_order_payments(lake_rows(spark, root, "order_payments"))
 
 
 def fct_order_reviews_query(spark: SparkSession, root: str) -> DataFrame:
+    """Review mart over the distinct order_reviews rows: comment flag and days to answer."""
     return fct_order_reviews(lake_rows(spark, root, "order_reviews"))
 
 
 def dim_customers_query(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension over the distinct customers rows: ids sharing each person."""
     return dim_customers(lake_rows(spark, root, "customers"))
 
 
 def dim_products_query(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension over the distinct products rows with the English category name."""
     return dim_products(lake_rows(spark, root, "products"), read_extract(spark, root, "product_category_name_translation"))
 
 

@@ -156,6 +156,7 @@ def duplicate_keys(rows: DataFrame, table: str, key: list[str]) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of the keyed extracts that occur in two or more distinct row versions."""
     parts = [duplicate_keys(read_extract(spark, root, t), t, list(SOURCE_TABLES[t].key)) for t in KEYED_TABLES]
     return reduce(DataFrame.unionByName, parts)
 

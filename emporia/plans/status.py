@@ -89,18 +89,22 @@ def extract_diff(log: DataFrame) -> DataFrame:
 
 
 def order_status_changes_query(spark: SparkSession, root: str) -> DataFrame:
+    """First sightings and status changes of every order across the weekly extracts."""
     return status_changes(lake_rows(spark, root, "order_status_log"))
 
 
 def current_order_state_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's sighting in the latest weekly extract that saw it."""
     return current_state(lake_rows(spark, root, "order_status_log"))
 
 
 def order_status_history_scd2_query(spark: SparkSession, root: str) -> DataFrame:
+    """Status validity intervals over extract batches, the current one flagged."""
     return status_history_scd2(lake_rows(spark, root, "order_status_log"))
 
 
 def extract_diff_query(spark: SparkSession, root: str) -> DataFrame:
+    """Orders new, changed or vanished between each weekly extract and the previous one."""
     return extract_diff(lake_rows(spark, root, "order_status_log"))
 
 
@@ -185,6 +189,7 @@ def status_dwell_times(log: DataFrame) -> DataFrame:
 
 
 def status_dwell_times_query(spark: SparkSession, root: str) -> DataFrame:
+    """Days orders stayed in each status, from the weekly status history."""
     return status_dwell_times(lake_rows(spark, root, "order_status_log"))
 
 
