@@ -36,17 +36,24 @@ def top_k_per_group(
     return survivors.withColumn(rank_col, F.row_number().over(w2).cast("int")).where(F.col(rank_col) <= k)
 
 
-def count_below(df: DataFrame, value_col: str, out_col: str = "below", rows_per_bucket: int = 1_000_000) -> DataFrame:
+def count_below(
+    df: DataFrame, value_col: str, out_col: str = "below", rows_per_bucket: int = 1_000_000, rows: int | None = None
+) -> DataFrame:
     """Add, for each row, the number of rows whose ``value_col`` is strictly smaller (nulls excluded).
 
     A global rank without a global window: values are cut into ranges at approximate quantiles
     (about ``rows_per_bucket`` rows each; equal values always share a range), each range is ranked
     on its own, and the row counts of lower ranges (a table with one row per range) give each
-    range's offset.  Ranges are assigned by binary search over the cut points.
+    range's offset.  Ranges are assigned by binary search over the cut points.  ``rows`` is the
+    number of non-null values when the caller already knows it.
     """
     vals = df.where(F.col(value_col).isNotNull())
-    n = vals.count()
+    n = vals.count() if rows is None else rows
     buckets = max(1, min(4096, -(-n // rows_per_bucket)))
+    if buckets == 1:
+        # everything fits one range: a single ranking window, no offsets needed
+        w1 = Window.orderBy(F.col(value_col).asc_nulls_last())
+        return df.withColumn(out_col, F.when(F.col(value_col).isNotNull(), F.rank().over(w1) - 1).cast("bigint"))
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         cuts = sorted(set(vals.approxQuantile(value_col, probs, 1.0 / (4 * buckets))))

@@ -52,7 +52,7 @@ def customer_rfm_scores(spark: SparkSession, root: str, reference_date: dt.date
     v = rfm_values(spark, root, reference_date).transform(materialize)
     n = v.count()
     for col, out in (("recency_days", "_br"), ("frequency", "_bf"), ("monetary", "_bm")):
-        v = count_below(v, col, out)
+        v = count_below(v, col, out, rows=n)
 
     def quint(below: str) -> F.Column:
         return F.least(F.lit(4), F.expr(f"(5 * {below}) div {n}"))

@@ -17,11 +17,12 @@ from emporia.operators.ranking import count_below, dense_index, top_k_per_group
 from emporia.plans.status import current_state, extract_diff, status_changes, status_history_scd2
 
 
-def test_count_below_matches_brute_force(spark):
+@pytest.mark.parametrize("rows_per_bucket", [40, 1_000_000])
+def test_count_below_matches_brute_force(spark, rows_per_bucket):
     rng = random.Random(1)
     vals = [rng.choice([None, 0, 1, 1, 2, 5, 5, 5]) if i % 7 else rng.randint(-50, 50) for i in range(500)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id int, v int")
-    got = {r["id"]: r["below"] for r in count_below(df, "v", rows_per_bucket=40).collect()}
+    got = {r["id"]: r["below"] for r in count_below(df, "v", rows_per_bucket=rows_per_bucket).collect()}
     present = [v for v in vals if v is not None]
     for i, v in enumerate(vals):
         assert got[i] == (None if v is None else sum(1 for x in present if x < v))
