@@ -226,3 +226,11 @@ def test_quarantine_splits_rows_and_counts_rules(spark, workdir):
     assert counts == {"review_id_null": 1, "review_score_null": 1, "review_creation_date_null": 1, "order_id_null": 1,
                       "review_score_range": 2, "review_answer_timestamp_null": 1}
     assert lake.lake_scan(spark, os.path.join(workdir, "lake"), spec.nullable_schema).count() == 1
+
+
+def test_lake_scan_reads_missing_columns_as_null(spark, workdir):
+    path = os.path.join(workdir, "kv")
+    spark.createDataFrame([("a", 1.0)], KV.schema).write.parquet(path)
+    spark.createDataFrame([("b",)], "k string").write.mode("append").parquet(path)
+    rows = sorted(tuple(r) for r in lake.lake_scan(spark, path, KV.schema).collect())
+    assert rows == [("a", 1.0), ("b", None)]
