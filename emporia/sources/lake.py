@@ -137,12 +137,14 @@ def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> st
     return staging
 
 
-def staged_rows(spark: SparkSession, staging: str) -> int:
-    """Rows written to a staging folder, counted from Parquet footers."""
+def staged_rows(spark: SparkSession, staging: str, schema: StructType | None = None) -> int:
+    """Rows written to a staging folder, counted from Parquet footers (no schema inference when
+    the schema is given)."""
     lfs = LakeFs(spark, staging)
     if not _has_visible_data(lfs):
         return 0
-    return spark.read.parquet(staging).count()
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(staging).count()
 
 
 def discard(spark: SparkSession, staging: str) -> None:
@@ -191,7 +193,7 @@ def append_staged(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """
     spark = df.sparkSession
     staging = stage(df, path, partition_by)
-    rows = staged_rows(spark, staging)
+    rows = staged_rows(spark, staging, None if partition_by else df.schema)
     if rows == 0:
         discard(spark, staging)
         return AppendResult(0, 0)
