@@ -107,23 +107,29 @@ def delivered_late_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    """Per seller: orders, lines, revenue, mean review score of its orders, late share of deliveries."""
-    ln = links.lines(spark, root)
-    base = ln.groupBy("seller_id").agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(cents("price")).alias("revenue"),
+    """Per seller: orders, lines, revenue, mean review score of its orders, late share of deliveries.
+
+    Lines are reduced once to one row per (seller, order) with its line count and revenue; the
+    seller totals, the review join and the delivery join all start from that table.
+    """
+    seller_orders = links.lines(spark, root).groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(cents("price")).alias("_revenue")
+    )
+    base = seller_orders.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_revenue").cast("decimal(22,2)").alias("revenue"),
     )
-    seller_orders = ln.select("seller_id", "order_id").dropDuplicates()
+    pairs = seller_orders.select("seller_id", "order_id")
     reviews = (
         read_extract(spark, root, "order_reviews")
         .select("review_id", "order_id", "review_score")
         .where(F.col("review_score").between(1, 5))
         .dropDuplicates()
     )
-    scores = seller_orders.join(reviews, "order_id").groupBy("seller_id").agg(F.avg("review_score").alias("avg_review_score"))
+    scores = pairs.join(reviews, "order_id").groupBy("seller_id").agg(F.avg("review_score").alias("avg_review_score"))
     late = (
-        seller_orders.join(delivered_late_flags(spark, root), "order_id")
+        pairs.join(delivered_late_flags(spark, root), "order_id")
         .groupBy("seller_id")
         .agg(F.avg(F.col("late").cast("double")).alias("late_share"))
     )
