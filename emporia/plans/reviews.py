@@ -63,13 +63,19 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
 def review_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per word: total occurrences and messages containing it.
 
-    One explode with each word's position: a word counts toward ``reviews`` at its first position
-    in a message, so both measures come from one map-side-combined aggregate.
+    Each message contributes its words (tagged as occurrences) and its distinct words (tagged as
+    presence) through one explode, so both measures come from one map-side-combined aggregate and
+    the work per message stays linear in its length.
     """
     m = messages(spark, root).where(F.col("review_comment_message").isNotNull()).select(words("review_comment_message").alias("w"))
-    exploded = m.select("w", F.posexplode("w").alias("pos", "word"))
-    first = F.array_position(F.col("w"), F.col("word")) == F.col("pos") + 1
-    return exploded.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"), F.count_if(first).alias("reviews"))
+    tagged = F.concat(
+        F.transform("w", lambda x: F.struct(x.alias("word"), F.lit(False).alias("presence"))),
+        F.transform(F.array_distinct("w"), lambda x: F.struct(x.alias("word"), F.lit(True).alias("presence"))),
+    )
+    exploded = m.select(F.explode(tagged).alias("t")).select("t.word", "t.presence")
+    return exploded.groupBy("word").agg(
+        F.count_if(~F.col("presence")).alias("occurrences"), F.count_if(F.col("presence")).alias("reviews")
+    )
 
 
 def review_keyword_search(spark: SparkSession, root: str, terms: tuple[str, ...] = COMPLAINT_TERMS) -> DataFrame:
