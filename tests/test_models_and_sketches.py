@@ -126,11 +126,38 @@ def test_frequent_itemsets_match_brute_force(spark):
     assert all(v >= threshold for v in got.values())
 
 
-@pytest.mark.parametrize("k", [10])
-def test_recommendations_give_k_products_per_buyer(spark, k):
-    recs = products.product_recommendations(spark, data_dir("sf0.001"), k=k)
+def test_recommendations_are_new_distinct_and_at_most_k(spark):
+    root = data_dir("sf0.01")
+    recs = products.product_recommendations(spark, root, k=10)
     per = recs.groupBy("customer_unique_id").agg(F.count("*").alias("n"), F.countDistinct("product_id").alias("d")).collect()
-    assert per and all(r["n"] == r["d"] <= k for r in per)
+    assert per and all(r["n"] == r["d"] <= 10 for r in per)
+    owned = products.purchase_strengths(spark, root).select("customer_unique_id", "product_id")
+    assert recs.join(owned, ["customer_unique_id", "product_id"]).isEmpty()
+
+
+def test_recommendations_hit_held_out_next_purchases(spark):
+    from pyspark.sql import Window
+
+    from emporia.plans import links
+
+    root = data_dir("sf0.1")
+    p = links.purchases(spark, root)
+    basket = links.lines(spark, root).select("order_id", "product_id").dropDuplicates()
+    orders = p.select("customer_unique_id", "order_id", "order_purchase_timestamp").dropDuplicates()
+    w = Window.partitionBy("customer_unique_id").orderBy(F.col("order_purchase_timestamp").desc(), F.col("order_id").desc())
+    ranked = orders.withColumn("r", F.row_number().over(w)).withColumn("n", F.count("*").over(Window.partitionBy("customer_unique_id")))
+    last = ranked.where("r = 1 AND n >= 2").select("customer_unique_id", "order_id")
+    bought = p.join(basket, "order_id")
+    test = bought.join(last, ["customer_unique_id", "order_id"]).select("customer_unique_id", "product_id").distinct()
+    train = (
+        bought.join(last, ["customer_unique_id", "order_id"], "left_anti")
+        .groupBy("customer_unique_id", "product_id")
+        .agg(F.countDistinct("order_id").cast("float").alias("strength"))
+    )
+    recs = products.popular_unowned_recommendations(train, 10)
+    users = test.select("customer_unique_id").distinct().count()
+    hits = test.join(recs, ["customer_unique_id", "product_id"]).select("customer_unique_id").distinct().count()
+    assert hits / users >= 0.15
 
 
 def test_city_standardization_matches_python(spark):
