@@ -135,8 +135,17 @@ def partitioned_incremental_ingest(
 # --- maintenance --------------------------------------------------------------------------------
 
 
-def compact_lake(spark: SparkSession, lake_path: str, spec: TableSpec, target_files: int) -> tuple[int, int]:
-    """Rewrite a committed lake folder into ``target_files`` files with exactly the same rows.
+def compact_lake(
+    spark: SparkSession,
+    lake_path: str,
+    spec: TableSpec,
+    target_files: int | None = None,
+    target_file_bytes: int = 256 * 1024 * 1024,
+) -> tuple[int, int]:
+    """Rewrite a committed lake folder into fewer files with exactly the same rows.
+
+    The number of files is ``target_files``, or else the folder's size on disk divided by
+    ``target_file_bytes`` (at least one).
 
     The new files are written and committed in a staging folder first; then the old folder is
     renamed aside and the new one renamed into place, so readers list either the old files or the
@@ -146,9 +155,12 @@ def compact_lake(spark: SparkSession, lake_path: str, spec: TableSpec, target_fi
     if lake.lake_state(spark, lake_path) != "committed":
         raise ValueError(f"{lake_path} is not a committed lake table")
     before = len(lake.data_files(spark, lake_path))
+    lfs = lake.LakeFs(spark, lake_path)
+    if target_files is None:
+        size = lfs.fs.getContentSummary(lfs.root).getLength()
+        target_files = max(1, -(-size // target_file_bytes))
     rows = lake.lake_scan(spark, lake_path, spec.nullable_schema)
     staging = lake.stage(rows.repartition(target_files), lake_path)
-    lfs = lake.LakeFs(spark, lake_path)
     parent, _, name = lake_path.rstrip("/").rpartition("/")
     retired = f"{parent}/_retired-{name}-{uuid.uuid4().hex}"
     if not lfs.fs.rename(lfs.root, lake.LakeFs(spark, retired).root):
