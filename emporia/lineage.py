@@ -1,15 +1,17 @@
 """Materialising intermediate results that are read more than once or built iteratively.
 
-Lineage is cut with a reliable checkpoint in the folder the session names: the SparkContext's
-checkpoint directory, or the ``spark.checkpoint.dir`` setting.  When the session names no such
-folder, the frame is persisted to memory and disk instead, so it is still computed once; lost
-blocks are then recomputed from lineage.
+Everything lands in the folder the session names in ``spark.checkpoint.dir`` (or through
+``SparkContext.setCheckpointDir``), which every executor can reach, so a lost executor costs no
+recomputation.  A local session that names none gets a temporary folder; a cluster session must
+name one.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
@@ -18,22 +20,31 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        try:
-            configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        except Exception:
-            configured = None
+    configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    return sc.getCheckpointDir()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that the driver and all executors can write to and read from."""
+    found = checkpoint_dir(spark.range(0))
+    if not found:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("name a shared folder in spark.checkpoint.dir")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="emporia-"))
+        found = spark.sparkContext.getCheckpointDir()
+    return found.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once: checkpointed (lineage cut) when a checkpoint folder is named, else persisted."""
-    if checkpoint_dir(df):
-        return df.checkpoint(eager=True)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.count()
-    return persisted
+    """``df`` computed once, its lineage cut by a reliable checkpoint."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` computed once as compressed Parquet in the shared folder, and read back (in any row order)."""
+    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

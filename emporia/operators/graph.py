@@ -1,38 +1,58 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Label propagation with the smallest-label rule: every node starts with its own id as label and
-repeatedly takes the smallest label among itself and its neighbours, until no label changes.  Each
-round is two joins and a grouped minimum; the lineage is cut every round with ``checkpoint`` so
-long chains do not grow the plan.  The number of rounds is bounded by the graph's diameter.
+Randomised contraction: in each round every node points at the member of its closed neighbourhood
+with the smallest seeded hash, and the edges are rewritten between the nodes pointed at.  A fixed
+share of the nodes disappears per round in expectation, whatever the graph's shape, so a chain of
+a million nodes takes a few dozen rounds and each round is smaller than the last.  The pointers of
+all rounds are then followed back from the last to the first.  Hub nodes are only ever grouped
+with map-side partial aggregates, never gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporia.lineage import materialize
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
-    """(node, component) for every node on an edge; component is the smallest node id reachable."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    sym = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).dropDuplicates().transform(materialize)
-    labels = sym.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node").transform(materialize)
-    for _ in range(max_rounds):
-        # the smallest label among each node's neighbours
-        nbr = (
-            sym.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("nbr_label"))
-            .withColumnRenamed("a", "node")
-        )
-        nxt = (
-            labels.join(nbr, "node", "left")
-            .select("node", F.least("label", F.coalesce("nbr_label", "label")).alias("label"), (F.col("nbr_label") < F.col("label")).alias("_changed"))
-            .transform(materialize)
+from emporia.lineage import stage
+
+
+def _between(pairs: DataFrame) -> DataFrame:
+    """Each undirected edge once, without loops."""
+    return pairs.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _draw(column: str, turn: int) -> Column:
+    """A random-looking rank of a node, drawn anew each turn."""
+    return F.xxhash64(F.lit(turn), F.col(column))
+
+
+def _nearer(turn: int) -> Column:
+    return F.when(_draw("near", turn) < _draw("node", turn), F.col("near")).otherwise(F.col("node"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every node on an edge; component is the smallest node id reachable.
+
+    Edges with a null end are ignored; a node with only a loop is its own component; an empty edge
+    table gives an empty result.
+    """
+    given = stage(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull()), "edges")
+    nodes = given.select(F.col("a").alias("node")).union(given.select("b")).distinct()
+    links, pointers = stage(_between(given), "links"), []
+    while not links.isEmpty():
+        ends = links.union(links.select("b", "a"))
+        nearest = ends.groupBy(F.col("a").alias("node")).agg(F.min_by("b", _draw("b", len(pointers))).alias("near"))
+        pointer = stage(nearest.select("node", _nearer(len(pointers)).alias("to")), "pointers")
+        pointers.append(pointer)
+        moved = links.join(pointer.toDF("a", "to_a"), "a").join(pointer.toDF("b", "to_b"), "b")
+        links = stage(_between(moved.select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))), "links")
+    if not pointers:
+        return nodes.select("node", F.col("node").alias("component"))
+    root = pointers.pop()
+    while pointers:
+        root = stage(
+            pointers.pop().join(root.toDF("to", "root"), "to", "left").select("node", F.coalesce("root", "to").alias("to")), "roots"
         )
-        if nxt.where(F.col("_changed")).isEmpty():
-            return nxt.select("node", F.col("label").alias("component"))
-        labels = nxt.drop("_changed")
-    raise RuntimeError("connected components did not converge")
+    smallest = root.groupBy("to").agg(F.min("node").alias("component"))
+    named = root.join(smallest, "to").select("node", "component")
+    return nodes.join(named, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -82,6 +82,18 @@ def test_connected_components_match_union_find(spark):
         assert got[n] == min(members)
 
 
+def test_components_of_a_long_chain_and_a_hub(spark):
+    chain = spark.range(1, 1500).selectExpr("id AS src", "id - 1 AS dst")
+    hub = spark.range(2001, 2500).selectExpr("2000 AS src", "id AS dst")
+    loop = spark.createDataFrame([(9000, 9000), (None, 5), (7, None)], "src long, dst long")
+    got = {r["node"]: r["component"] for r in connected_components(chain.union(hub).union(loop)).collect()}
+    assert got == {n: 0 for n in range(1500)} | {n: 2000 for n in range(2000, 2500)} | {9000: 9000}
+
+
+def test_components_of_no_edges(spark):
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
 def test_status_changes_follow_batch_order_not_arrival(spark):
     ts = dt.datetime(2024, 1, 1)
     rows = [("o1", 3, "A", ts), ("o1", 1, "A", ts), ("o1", 2, "B", ts), ("o1", 2, "B", ts), ("o2", 5, "X", ts), ("o2", 9, "X", ts)]
