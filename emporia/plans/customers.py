@@ -139,7 +139,8 @@ def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 5, seed: i
     model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, featuresCol="features", predictionCol="segment").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(z, centres)
-    for _ in range(50):
+    # each round lowers the total distance, so the rounds end; the limit only catches rounding errors
+    for _ in range(1000):
         new_centres = _centres(assigned, k, centres)
         reassigned = _assign(z, new_centres).transform(materialize)
         moved = reassigned.join(assigned.withColumnRenamed("segment", "_old"), "customer_unique_id").where(
@@ -148,7 +149,7 @@ def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 5, seed: i
         if moved.isEmpty():
             return reassigned.select("customer_unique_id", F.col("segment").cast("int"))
         assigned, centres = reassigned, new_centres
-    return assigned.select("customer_unique_id", F.col("segment").cast("int"))
+    raise RuntimeError("the segments did not settle")
 
 
 def _assign(z: DataFrame, centres: list[list[float]]) -> DataFrame:
@@ -163,6 +164,13 @@ def _assign(z: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 def _centres(assigned: DataFrame, k: int, previous: list[list[float]]) -> list[list[float]]:
     rows = {r["segment"]: [r["r"], r["f"], r["m"]] for r in assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in "rfm"]).collect()}
+    empty = [i for i in range(k) if i not in rows]
+    if empty:
+        # an empty segment starts again at the persons farthest from their centres
+        centre = F.array(*(F.array(*(F.lit(v) for v in p)) for p in previous))[F.col("segment")]
+        far = sum((F.col(c) - centre[i]) ** 2 for i, c in enumerate("rfm"))
+        seeds = assigned.select(*"rfm", far.alias("far")).distinct().orderBy(F.desc("far"), *"rfm").limit(len(empty)).collect()
+        rows |= {i: [p["r"], p["f"], p["m"]] for i, p in zip(empty, seeds)}
     return [rows.get(i, previous[i]) for i in range(k)]
 
 

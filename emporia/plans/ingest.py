@@ -8,7 +8,6 @@ separately; a stopped load is resumed by running it again.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +28,7 @@ def incremental_ingest(incoming: DataFrame, lake_path: str, spec: TableSpec) ->
     staging folder and committed only if it holds rows, so nothing is written when nothing is new.
     """
     spark = incoming.sparkSession
+    lake.finish_commits(spark, lake_path)
     existing = lake.lake_scan_or_empty(spark, lake_path, spec.nullable_schema)
     delta = new_records(incoming.select(*spec.columns), existing)
     return lake.append_staged(delta, lake_path).rows_added
@@ -119,6 +119,7 @@ def partitioned_incremental_ingest(
     spark = incoming.sparkSession
     rows = incoming.select(*spec.columns).withColumn(partition_col, derive())
     schema = rows.schema
+    lake.finish_commits(spark, lake_path)
     if lake.lake_state(spark, lake_path) == "committed":
         touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
         values = [v for v in touched if v is not None]
@@ -147,11 +148,10 @@ def compact_lake(
     The number of files is ``target_files``, or else the folder's size on disk divided by
     ``target_file_bytes`` (at least one).
 
-    The new files are written and committed in a staging folder first; then the old folder is
-    renamed aside and the new one renamed into place, so readers list either the old files or the
-    new ones.  The old files stay in a hidden ``_retired-*`` folder beside the lake; removing it is
-    left to the owner's retention policy.  Returns (files before, files after).
+    A partitioned lake keeps its partition folders.  The new files are complete before they replace
+    the old ones (see ``lake.replace``).  Returns (files before, files after).
     """
+    lake.finish_commits(spark, lake_path)
     if lake.lake_state(spark, lake_path) != "committed":
         raise ValueError(f"{lake_path} is not a committed lake table")
     before = len(lake.data_files(spark, lake_path))
@@ -160,14 +160,8 @@ def compact_lake(
         size = lfs.fs.getContentSummary(lfs.root).getLength()
         target_files = max(1, -(-size // target_file_bytes))
     rows = lake.lake_scan(spark, lake_path, spec.nullable_schema)
-    staging = lake.stage(rows.repartition(target_files), lake_path)
-    parent, _, name = lake_path.rstrip("/").rpartition("/")
-    retired = f"{parent}/_retired-{name}-{uuid.uuid4().hex}"
-    if not lfs.fs.rename(lfs.root, lake.LakeFs(spark, retired).root):
-        raise RuntimeError(f"could not move {lake_path} aside")
-    if not lfs.fs.rename(lake.LakeFs(spark, staging).root, lfs.root):
-        lfs.fs.rename(lake.LakeFs(spark, retired).root, lfs.root)
-        raise RuntimeError(f"could not move compacted files into {lake_path}")
+    folders = [c for c in rows.columns if c not in spec.columns]
+    lake.replace(spark, lake.stage(rows.repartition(target_files, *folders), lake_path, folders), lake_path)
     return before, len(lake.data_files(spark, lake_path))
 
 
@@ -193,19 +187,19 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, key: list[str]) -> Data
 
 
 def write_upserted(spark: SparkSession, merged: DataFrame, table_path: str) -> int:
-    """Commit a merged table in one step: write it beside ``table_path``, then swap folders.
+    """Commit a merged table in place of the one at ``table_path``; returns its rows.
 
-    Returns the rows written.  The swap is two renames on the table's file system; the previous
-    files stay in a hidden ``_retired-*`` folder beside the table.
+    A merge that changes no row leaves the table's files as they are.
     """
+    lake.finish_commits(spark, table_path)
     staging = lake.stage(merged, table_path)
     rows = lake.staged_rows(spark, staging)
-    lfs = lake.LakeFs(spark, table_path)
-    if lfs.exists():
-        parent, _, name = table_path.rstrip("/").rpartition("/")
-        retired = lake.LakeFs(spark, f"{parent}/_retired-{name}-{uuid.uuid4().hex}")
-        lfs.fs.rename(lfs.root, retired.root)
-        lfs.fs.rename(lake.LakeFs(spark, staging).root, lfs.root)
-    else:
+    if not lake.LakeFs(spark, table_path).exists():
         lake.commit(spark, staging, table_path)
+        return rows
+    new, old = (lake.lake_scan(spark, path, merged.schema) for path in (staging, table_path))
+    if rows == old.count() and new.exceptAll(old).isEmpty():
+        lake.discard(spark, staging)
+    else:
+        lake.replace(spark, staging, table_path)
     return rows

@@ -88,6 +88,7 @@ def late_delivery_classifier(spark: SparkSession, root: str) -> DataFrame:
     promised time; label 1 when delivered (UTC date) after the estimated date."""
     d = delivered_orders(spark, root)
     train, test = d.where(~key_in_test("order_id")), d.where(key_in_test("order_id"))
-    label = (local_date("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).cast("int")
+    late = local_date("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    label = F.coalesce(late, F.lit(False)).cast("int")
     slower = F.size(F.filter(F.col("q"), lambda v: v > F.col("promised_days"))) / F.lit(float(len(PROFILE_GRID)))
     return _with_profile(test, train).select("order_id", label.alias("label"), slower.cast("double").alias("score"))

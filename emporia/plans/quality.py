@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.lineage import materialize
+from emporia.operators.setops import new_records
 from emporia.sources import lake
 from emporia.sources.snapshot import read_extract
 from emporia.specs import SOURCE_TABLES, TableSpec
@@ -71,7 +72,7 @@ def failed_rules(spec: TableSpec) -> F.Column:
 
 def quarantine(df: DataFrame, spec: TableSpec, lake_path: str, quarantine_path: str) -> QuarantineResult:
     """Split an extract by its declared rules: passing rows are loaded into the lake (only rows it
-    lacks), failing rows are appended with their ``failed_rules`` to the quarantine folder.
+    lacks), failing rows it lacks are appended with their ``failed_rules`` to the quarantine folder.
 
     Each row is classified once; the tagged rows are checkpointed so the two writes do not
     re-read the extract.
@@ -82,7 +83,7 @@ def quarantine(df: DataFrame, spec: TableSpec, lake_path: str, quarantine_path:
     good = tagged.where(F.size("failed_rules") == 0).drop("failed_rules")
     bad = tagged.where(F.size("failed_rules") > 0)
     added = incremental_ingest(good, lake_path, spec)
-    lake.append_staged(bad, quarantine_path)
+    lake.append_staged(new_records(bad, spark_read_or_empty(bad, quarantine_path)), quarantine_path)
     counts = bad.select(F.explode("failed_rules").alias("rule")).groupBy("rule").count()
     stored = spark_read_or_empty(bad, quarantine_path)
     return QuarantineResult(added, stored, counts)

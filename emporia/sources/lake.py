@@ -7,13 +7,14 @@ A lake folder is in one of three states:
 * broken: visible data files but no marker - a write that never committed.  Reading it as empty
   would let the next load append everything again, so it is an error.
 
-Files and folders whose names start with ``_`` or ``.`` are invisible to Spark's readers.  Every
-append is first written by Spark into a fresh invisible staging folder on the lake's own file
-system, so a stopped job leaves only that folder behind and never half of an append.  Committing
-then moves the staged files into place: a first load renames the whole staged folder (marker
-included) in one step; later appends move file by file and refresh the marker.  A stop during that
-short move leaves some new rows visible, and since the lake is compared by value the rerun adds
-exactly the rest.
+Files and folders whose names start with ``_`` or ``.`` are invisible to Spark's readers.  Spark
+first writes every append into an invisible staging folder on the lake's own file system, so a job
+stopped while writing leaves nothing in the lake.  To commit, the whole staged folder is renamed in
+one step to ``_append-<table>`` beside the lake, which decides the commit; its files are then moved
+in.  A replacement of all rows becomes ``_next-<table>`` the same way before the folders are
+swapped.  A writer stopped after that step has decided but not finished: the next writer completes
+the commit first (``finish_commits``), and a reader that finds the table missing meanwhile gets an
+error, never an empty table.  Each table has one writer at a time.
 
 The marker is sought on the file system of the table's own URI, not the default one.
 """
@@ -76,6 +77,8 @@ def lake_state(spark: SparkSession, path: str) -> str:
     """``'absent'``, ``'empty'`` or ``'committed'``; raises ``UncommittedLakeError`` for a broken folder."""
     lfs = LakeFs(spark, path)
     if not lfs.exists():
+        if LakeFs(spark, _beside(path, "next")).exists():
+            raise UncommittedLakeError(f"a replacement of {path} was stopped; the next write to it finishes the commit")
         return "absent"
     if lfs.exists(lfs.p(MARKER)):
         return "committed"
@@ -122,9 +125,13 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def _staging_path(path: str, tag: str) -> str:
+def _beside(path: str, tag: str) -> str:
     parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/_{tag}-{name}-{uuid.uuid4().hex}"
+    return f"{parent}/_{tag}-{name}"
+
+
+def _staging_path(path: str, tag: str) -> str:
+    return f"{_beside(path, tag)}-{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -154,29 +161,48 @@ def discard(spark: SparkSession, staging: str) -> None:
         lfs.fs.delete(lfs.root, True)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, to = LakeFs(spark, source), LakeFs(spark, target)
+    parent = to.root.getParent()
+    if parent is not None and not fs.fs.exists(parent):
+        fs.fs.mkdirs(parent)
+    if not fs.fs.rename(fs.root, to.root):
+        raise RuntimeError(f"could not rename {source} to {target}")
+
+
 def commit(spark: SparkSession, staging: str, path: str) -> int:
-    """Move staged files into the lake folder and mark it committed; returns the files moved."""
-    lake = LakeFs(spark, path)
-    src = LakeFs(spark, staging)
-    if not lake.exists():
-        parent = lake.root.getParent()
-        if parent is not None and not lake.fs.exists(parent):
-            lake.fs.mkdirs(parent)
-        moved = len(data_files(spark, staging))
-        if not lake.fs.rename(src.root, lake.root):
-            raise RuntimeError(f"could not rename {staging} to {path}")
-        return moved
-    moved = 0
-    for rel in data_files(spark, staging):
-        target = lake.p(rel)
-        if not lake.fs.exists(target.getParent()):
-            lake.fs.mkdirs(target.getParent())
-        if not lake.fs.rename(src.p(rel), target):
-            raise RuntimeError(f"could not move {staging}/{rel} into {path}")
-        moved += 1
-    lake.fs.create(lake.p(MARKER), True).close()
-    discard(spark, staging)
-    return moved
+    """Add staged files to the lake folder; returns how many.  The first rename decides the commit."""
+    files = len(data_files(spark, staging))
+    if LakeFs(spark, path).exists():
+        _rename(spark, staging, _beside(path, "append"))
+        finish_commits(spark, path)
+    else:
+        _rename(spark, staging, path)
+    return files
+
+
+def replace(spark: SparkSession, staging: str, path: str) -> None:
+    """Put staged files in place of all files of the lake folder.
+
+    The old files stay in a hidden ``_retired-*`` folder beside it; removing that is left to the
+    owner's retention policy.
+    """
+    _rename(spark, staging, _beside(path, "next"))
+    finish_commits(spark, path)
+
+
+def finish_commits(spark: SparkSession, path: str) -> None:
+    """Complete a decided commit that a stopped writer left unfinished; every write calls this first."""
+    lake, new, more = (LakeFs(spark, p) for p in (path, _beside(path, "next"), _beside(path, "append")))
+    if new.exists():
+        if lake.exists():
+            _rename(spark, path, _staging_path(path, "retired"))
+        _rename(spark, new.path, path)
+    if more.exists():
+        for file in data_files(spark, more.path):
+            _rename(spark, f"{more.path}/{file}", f"{path.rstrip('/')}/{file}")
+        lake.fs.create(lake.p(MARKER), True).close()
+        discard(spark, more.path)
 
 
 @dataclass
@@ -192,6 +218,7 @@ def append_staged(df: DataFrame, path: str, partition_by: list[str] | None = Non
     committed or discarded.
     """
     spark = df.sparkSession
+    finish_commits(spark, path)
     staging = stage(df, path, partition_by)
     rows = staged_rows(spark, staging, None if partition_by else df.schema)
     if rows == 0:
@@ -207,6 +234,7 @@ def append_if_nonempty(df: DataFrame, path: str, partition_by: list[str] | None
     Emptiness is checked first (a one-row probe), so an empty input creates no file, not even a
     staging one.  Existing files are never overwritten.
     """
+    finish_commits(df.sparkSession, path)
     if df.isEmpty():
         return AppendResult(0, 0)
     return append_staged(df, path, partition_by)

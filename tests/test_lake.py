@@ -234,3 +234,70 @@ def test_lake_scan_reads_missing_columns_as_null(spark, workdir):
     spark.createDataFrame([("b",)], "k string").write.mode("append").parquet(path)
     rows = sorted(tuple(r) for r in lake.lake_scan(spark, path, KV.schema).collect())
     assert rows == [("a", 1.0), ("b", None)]
+
+
+def _kv(spark, *keys):
+    return spark.createDataFrame([(k, 1.0) for k in keys], KV.nullable_schema)
+
+
+def _keys(spark, path):
+    return sorted(r["k"] for r in lake.lake_scan_or_empty(spark, path, KV.nullable_schema).collect())
+
+
+def _stop_at(monkeypatch, call):
+    """Make the given rename of a commit fail, as if the job had died there."""
+    rename, calls = lake._rename, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == call:
+            raise KeyboardInterrupt
+        return rename(*args)
+
+    monkeypatch.setattr(lake, "_rename", stopping)
+
+
+@pytest.mark.parametrize("call", [1, 2, 3])
+def test_append_stopped_at_any_step_is_all_or_nothing_after_the_next_load(spark, workdir, monkeypatch, call):
+    path = os.path.join(workdir, "kv")
+    lake.append_staged(_kv(spark, "a"), path)
+    with monkeypatch.context() as m:
+        _stop_at(m, call)
+        with pytest.raises(KeyboardInterrupt):
+            lake.append_staged(_kv(spark, "b", "c", "d").repartition(3), path)
+    ingest.incremental_ingest(_kv(spark, "b", "c", "d", "e"), path, KV)
+    assert _keys(spark, path) == ["a", "b", "c", "d", "e"]
+
+
+@pytest.mark.parametrize("call", [1, 2, 3])
+def test_compaction_stopped_at_any_step_loses_nothing(spark, workdir, monkeypatch, call):
+    path = os.path.join(workdir, "kv")
+    for k in "abc":
+        lake.append_staged(_kv(spark, k), path)
+    with monkeypatch.context() as m:
+        _stop_at(m, call)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.compact_lake(spark, path, KV, target_files=1)
+    if call == 3:
+        with pytest.raises(lake.UncommittedLakeError):
+            _keys(spark, path)
+    ingest.incremental_ingest(_kv(spark, "a", "d"), path, KV)
+    assert _keys(spark, path) == ["a", "b", "c", "d"]
+
+
+def test_compacted_partitioned_lake_keeps_all_rows_after_the_next_load(spark, workdir):
+    path = os.path.join(workdir, "kv")
+    load = lambda *keys: ingest.partitioned_incremental_ingest(_kv(spark, *keys), path, KV, "first", lambda: F.substring("k", 1, 1))
+    load("a1", "b1")
+    load("a2")
+    ingest.compact_lake(spark, path, KV)
+    assert load("a1", "b2", "c1") == 2
+    assert _keys(spark, path) == ["a1", "a2", "b1", "b2", "c1"]
+
+
+def test_upsert_that_changes_nothing_keeps_the_files(spark, workdir):
+    path = os.path.join(workdir, "kv")
+    ingest.write_upserted(spark, _kv(spark, "a", "b"), path)
+    before = lake.data_files(spark, path)
+    assert ingest.write_upserted(spark, _kv(spark, "b", "a"), path) == 2
+    assert lake.data_files(spark, path) == before

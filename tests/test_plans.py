@@ -21,6 +21,14 @@ def test_revenue_query_stays_in_the_jvm_and_prunes_columns(spark):
     assert "ReadSchema: struct<order_id:string,order_purchase_timestamp:timestamp>" in plan
 
 
+def test_orders_come_back_in_purchase_order_with_missing_times_first(spark):
+    for query in (marts.orders_by_purchase_time_query, lambda s, d: marts.fct_orders(read_extract(s, d, "shop_orders").repartition(5))):
+        times = [r["order_purchase_timestamp"] for r in query(spark, data_dir("odd")).toLocalIterator()]
+        known = [t for t in times if t is not None]
+        assert None in times and times == [None] * (len(times) - len(known)) + sorted(known)
+        assert known != sorted(known, reverse=True)
+
+
 def test_filters_reach_the_scan(spark):
     df = read_extract(spark, data_dir("sf0.01"), "shop_orders").where("order_status = 'delivered'").select("order_id")
     plan = _plan(df)
