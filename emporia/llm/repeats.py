@@ -15,6 +15,7 @@ through their hashes, place by place, which gives the exact bytes to remove.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
@@ -174,45 +175,60 @@ def _anchor_rows(length: int) -> Callable[[list[bytes]], tuple]:
 
 
 def _contexts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (doc, text, places, grams) to one row per anchor with the bytes before and from it."""
+    """From (doc_id, text, doc, places, grams) to one row per anchor with the bytes before and from it."""
     for batch in batches:
         for at in range(0, batch.num_rows, 64):
-            docs, texts, places, grams = (c.to_pylist() for c in batch.slice(at, 64).columns)
+            texts, docs, places, grams = (c.to_pylist() for c in batch.slice(at, 64).columns[1:])
             rows = [
                 (gram, doc, place, text[max(0, place - length + length // 2) : place], text[place : place + length])
-                for doc, text, of, hashes in zip(docs, texts, places, grams)
+                for text, doc, of, hashes in zip(texts, docs, places, grams)
                 for place, gram in zip(of, hashes)
             ]
-            kinds = [pa.int64(), batch.schema.field(0).type, pa.int64(), pa.binary(), pa.binary()]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
             columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["gram", "doc", "place", "before", "suffix"])
 
 
-def covered(places: list[int], before: list[bytes], suffixes: list[bytes], length: int) -> list[tuple[int, int, int]]:
-    """(member, start, end) of the repeated strings around each anchor of one gram."""
-    likely = may_repeat(suffixes, length // 2)
-    members = [i for i, s in enumerate(suffixes) if s in likely]
-    keys, owners, starts = [], [], []
-    for i in members:
-        around = np.frombuffer(before[i] + suffixes[i], np.uint8)
-        if len(around) >= length:
-            # equal strings hold the anchor at the same place, so that belongs to the key
-            at = len(before[i]) - np.arange(len(around) - length + 1)
-            keep = at >= 0
-            keys.append(mixed(gram_hashes(around, length) ^ (at.astype(np.uint64) * np.uint64(BASE)))[keep])
-            owners.append(np.full(keep.sum(), i))
-            starts.append((places[i] - at)[keep])
+def repeated_around(contexts: list[tuple[bytes, bytes]], length: int) -> dict[int, tuple[int, int]]:
+    """For distinct contexts (before, suffix) of one gram, by number: how far before and from the anchor
+    the strings reach that another of them has at the same place."""
+    likely = may_repeat([suffix for _, suffix in contexts], length // 2)
+    keys, owners, places = [], [], []
+    for i, (before, suffix) in enumerate(contexts):
+        n = len(before) + len(suffix) - length + 1
+        if suffix in likely and n > 0:
+            at = np.arange(len(before), len(before) - n, -1)
+            hashes = gram_hashes(np.frombuffer(before + suffix, np.uint8), length)
+            keys.append(mixed(hashes ^ (at.astype(np.uint64) * np.uint64(BASE)))[at >= 0])
+            places.append(at[at >= 0])
+            owners.append(np.full(len(places[-1]), i))
     if len(keys) < 2:
-        return []
+        return {}
     _, which, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
     twice = counts[which] > 1
-    owner, start = np.concatenate(owners)[twice], np.concatenate(starts)[twice]
-    if not len(owner):
-        return []
-    # the strings around one anchor all cover it, so together they are one stretch
+    owner, at = np.concatenate(owners)[twice], np.concatenate(places)[twice]
+    # all these strings cover the anchor, so together they are one stretch; places fall within an owner
     firsts = np.flatnonzero(np.diff(owner, prepend=-1))
-    ends = np.maximum.reduceat(start, firsts) + length
-    return list(zip(owner[firsts].tolist(), np.minimum.reduceat(start, firsts).tolist(), ends.tolist()))
+    lasts = np.append(firsts[1:], len(owner)) - 1
+    return {int(owner[f]): (int(at[f]), length - int(at[l])) for f, l in zip(firsts, lasts)} if len(owner) else {}
+
+
+def covered(places: list[int], before: list[bytes], suffixes: list[bytes], length: int) -> list[tuple[int, int, int]]:
+    """(member, start, end) of the repeated strings around each anchor of one gram.
+
+    Anchors with equal contexts repeat each other as far as these go.  One of each kind is compared
+    with the other kinds.
+    """
+    contexts = list(zip(before, suffixes))
+    members = Counter(contexts)
+    reach = {}
+    if len(members) > 1:
+        kinds = list(members)
+        reach = {kinds[i]: far for i, far in repeated_around(kinds, length).items()}
+    for context, n in members.items():
+        if n > 1 and len(context[0]) + len(context[1]) >= length:
+            reach[context] = (len(context[0]), len(context[1]))
+    return [(i, place - reach[c][0], place + reach[c][1]) for i, (place, c) in enumerate(zip(places, contexts)) if c in reach]
 
 
 def _repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,12 +250,16 @@ def _repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc, start, end) of repeated strings, in bytes, from (doc, text); stretches may overlap."""
+    """(doc, start, end) of repeated strings, in bytes, from (doc_id, text, doc); stretches may overlap.
+
+    The texts are joined with all three columns, so a caller who joins them by ``doc`` again shares
+    their shuffle.
+    """
     marks = stage(map_texts(docs, partial(_anchor_rows, length), {"places": "array<long>", "grams": "array<long>"}, id_column="doc"), "anchors")
     each = marks.select("doc", F.explode(F.arrays_zip("places", "grams")).alias("anchor")).select("doc", "anchor.places", "anchor.grams")
     twice = each.groupBy("grams").count().where("count > 1").select("grams")
     kept = each.join(twice, "grams", "left_semi").groupBy("doc").agg(F.collect_list(F.struct("places", "grams")).alias("anchors"))
-    texts = docs.join(kept, "doc").select("doc", F.col("text").cast("binary").alias("text"), "anchors.places", "anchors.grams")
+    texts = docs.join(kept, "doc").select("doc_id", F.col("text").cast("binary").alias("text"), "doc", "anchors.places", "anchors.grams")
     contexts = texts.mapInArrow(partial(_contexts, length), "gram long, doc long, place long, before binary, suffix binary")
     return contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(partial(_repeats, length), "doc long, start long, end long")
 
@@ -267,7 +287,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     each other.  Documents without an id are treated like others.
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("doc"))
-    found = repeated_stretches(keyed.select("doc", "text"), length).distinct()
+    found = repeated_stretches(keyed, length).distinct()
     stretches = found.groupBy("doc").agg(F.flatten(F.array_sort(F.collect_list(F.array("start", "end")))).alias("stretches"))
     rows = keyed.join(stretches, "doc", "left").select(F.struct("doc_id", F.octet_length("text").alias("n_bytes")).alias("doc_id"), "text", "stretches")
     made = map_texts(rows, _cutter, {"remaining": "binary", "spans": "array<long>"}, "stretches")
