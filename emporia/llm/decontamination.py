@@ -154,7 +154,8 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_
         F.sequence(F.lit(1), F.size(cuts), F.lit(2)),
         lambda i: text.substr(F.element_at(cuts, i).cast("int") + 1, (F.element_at(cuts, i + 1) - F.element_at(cuts, i)).cast("int")).cast("string"),
     )
-    return replace_text(found.select("row.*", F.when(F.size("spans") > 0, F.array_join(kept, "")).otherwise(F.col("row.text")).alias("_cut")), "_cut")
+    cut = F.when(F.size("spans") > 0, F.array_join(kept, "")).otherwise(F.col("row.text"))
+    return replace_text(found.select("row", cut.alias("_cut")).select("row.*", "_cut"), "_cut")
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
