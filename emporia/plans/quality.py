@@ -83,7 +83,10 @@ def quarantine(df: DataFrame, spec: TableSpec, lake_path: str, quarantine_path:
     good = tagged.where(F.size("failed_rules") == 0).drop("failed_rules")
     bad = tagged.where(F.size("failed_rules") > 0)
     added = incremental_ingest(good, lake_path, spec)
-    lake.append_staged(new_records(bad, spark_read_or_empty(bad, quarantine_path)), quarantine_path)
+    # rows that repeat within the extract are all kept; rows set aside by an earlier run are not stored again
+    unseen = new_records(bad, spark_read_or_empty(bad, quarantine_path)).alias("unseen")
+    same = [F.col(f"bad.{c}").eqNullSafe(F.col(f"unseen.{c}")) for c in bad.columns]
+    lake.append_staged(bad.alias("bad").join(unseen, same, "left_semi"), quarantine_path)
     counts = bad.select(F.explode("failed_rules").alias("rule")).groupBy("rule").count()
     stored = spark_read_or_empty(bad, quarantine_path)
     return QuarantineResult(added, stored, counts)
