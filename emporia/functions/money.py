@@ -2,7 +2,8 @@
 
 The extracts store money as 32-bit floats, which lose cents above about 131,072.  Arithmetic on
 money therefore first converts each value to ``DECIMAL(12,2)``, the nearest cent of the float's
-value; a value too large for that type becomes null instead of failing the job.
+value; a value too large for that type becomes null instead of failing the job.  Sums count such
+values too, in a wider type.
 """
 
 from __future__ import annotations
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 CENTS = DecimalType(12, 2)
+WIDE_CENTS = DecimalType(28, 2)
 
 
-def cents(c: str | Column) -> Column:
-    """The nearest cent of a float money column, as ``DECIMAL(12,2)``; NaN, infinities and overflow give null."""
+def cents(c: str | Column, kind: DecimalType = CENTS) -> Column:
+    """The nearest cent of a float money column; NaN, infinities and overflow give null."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.try_cast(CENTS)
+    return col.try_cast(kind)
 
 
 def sum_cents(c: str | Column) -> Column:
-    """Sum of the cent values of ``c`` (``DECIMAL(22,2)``), nulls ignored."""
-    return F.sum(cents(c))
+    """Sum of the cent values of ``c`` (``DECIMAL(22,2)``), nulls ignored; a total beyond that type fails."""
+    return F.sum(cents(c, WIDE_CENTS)).cast("decimal(22,2)")

@@ -1,4 +1,4 @@
-"""Top-k per group without funnelling a hot group through one window task."""
+"""Top-k per group, ranks and running maxima without funnelling many rows through one window task."""
 
 from __future__ import annotations
 
@@ -36,81 +36,42 @@ def top_k_per_group(
     return survivors.withColumn(rank_col, F.row_number().over(w2).cast("int")).where(F.col(rank_col) <= k)
 
 
-def count_below(
-    df: DataFrame, value_col: str, out_col: str = "below", rows_per_bucket: int = 1_000_000, rows: int | None = None
-) -> DataFrame:
-    """Add, for each row, the number of rows whose ``value_col`` is strictly smaller (nulls excluded).
+def in_ranges(df: DataFrame, order_col: str, n: int, rows_per_range: int) -> DataFrame:
+    """Add ``_range``: the ``n`` rows cut at approximate quantiles into ranges of about ``rows_per_range``."""
+    ranges = -(-n // rows_per_range)
+    if ranges <= 1:
+        return df.withColumn("_range", F.lit(0.0))
+    cuts = sorted(set(df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))))
+    bucketizer = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_o", outputCol="_range")
+    return bucketizer.transform(df.withColumn("_o", F.col(order_col).cast("double"))).drop("_o")
 
-    A global rank without a global window: values are cut into ranges at approximate quantiles
-    (about ``rows_per_bucket`` rows each; equal values always share a range), each range is ranked
-    on its own, and the row counts of lower ranges (a table with one row per range) give each
-    range's offset.  Ranges are assigned by binary search over the cut points.  ``rows`` is the
-    number of non-null values when the caller already knows it.
-    """
-    vals = df.where(F.col(value_col).isNotNull())
-    n = vals.count() if rows is None else rows
-    buckets = max(1, min(4096, -(-n // rows_per_bucket)))
-    if buckets == 1:
-        # everything fits one range: a single ranking window, no offsets needed
-        w1 = Window.orderBy(F.col(value_col).asc_nulls_last())
-        return df.withColumn(out_col, F.when(F.col(value_col).isNotNull(), F.rank().over(w1) - 1).cast("bigint"))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(vals.approxQuantile(value_col, probs, 1.0 / (4 * buckets))))
-        splits = [-float("inf"), *cuts, float("inf")]
-        tagged = Bucketizer(splits=splits, inputCol="_v", outputCol="_bucket", handleInvalid="keep").transform(
-            df.withColumn("_v", F.col(value_col).cast("double"))
-        ).drop("_v")
-    else:
-        tagged = df.withColumn("_bucket", F.lit(0.0))
-    sizes = tagged.where(F.col(value_col).isNotNull()).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket", (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset")
-    )
-    w = Window.partitionBy("_bucket").orderBy(F.col(value_col).asc_nulls_last())
-    ranked = tagged.withColumn("_r", F.when(F.col(value_col).isNotNull(), F.rank().over(w)))
-    return (
-        ranked.join(F.broadcast(offsets), "_bucket", "left")
-        .withColumn(out_col, F.when(F.col("_r").isNotNull(), F.coalesce("_offset", F.lit(0)) + F.col("_r") - 1).cast("bigint"))
-        .drop("_bucket", "_offset", "_r")
-    )
 
+def count_below(df: DataFrame, value_col: str, out_col: str = "below", values_per_range: int = 1_000_000) -> DataFrame:
+    """Add, for each row, the number of rows whose ``value_col`` is strictly smaller (null for a null value).
 
-def dense_index(df: DataFrame, key_col: str, out_col: str = "idx", rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Distinct values of ``key_col`` numbered 0..n-1 without a global sort: keys are spread over
-    hash buckets of about ``rows_per_bucket`` keys, each bucket is numbered on its own and offset
-    by the sizes of the buckets before it."""
-    keys = df.select(key_col).where(F.col(key_col).isNotNull()).distinct().transform(materialize)
-    buckets = max(1, min(4096, -(-keys.count() // rows_per_bucket)))
-    keys = keys.withColumn("_bucket", F.pmod(F.xxhash64(key_col), F.lit(buckets)))
-    sizes = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket", F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset")
-    )
-    w = Window.partitionBy("_bucket").orderBy(key_col)
-    return (
-        keys.withColumn("_r", F.row_number().over(w))
-        .join(F.broadcast(offsets), "_bucket")
-        .select(key_col, (F.col("_offset") + F.col("_r") - 1).cast("int").alias(out_col))
+    Rows are first counted per distinct value, so a value that most rows share is one row from then
+    on.  The distinct values are cut into ranges; each range takes a running total on its own, and
+    the totals of lower ranges come from a table with one row per range.
+    """
+    present = df.where(F.col(value_col).isNotNull())
+    values = materialize(present.groupBy(F.col(value_col).alias("_value")).agg(F.count(F.lit(1)).alias("_n")))
+    ranged = in_ranges(values, "_value", values.count(), values_per_range)
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    lower = ranged.groupBy("_range").agg(F.sum("_n").alias("_size")).select(
+        "_range", F.sum("_size").over(before(Window.orderBy("_range"))).alias("_lower")
     )
+    within = ranged.withColumn("_within", F.sum("_n").over(before(Window.partitionBy("_range").orderBy("_value"))))
+    totals = within.join(lower, "_range").select("_value", (F.coalesce("_lower", F.lit(0)) + F.coalesce("_within", F.lit(0))).alias(out_col))
+    return df.join(totals, F.col(value_col) == F.col("_value"), "left").drop("_value")
 
 
 def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, rows_per_range: int = 1_000_000) -> DataFrame:
     """Add the largest ``value_col`` among rows that come earlier by ``order_col`` (null for the first).
 
-    ``order_col`` must be unique.  Rows are cut into ranges of about ``rows_per_range`` by
-    approximate quantiles of ``order_col``; each range takes a running maximum on its own, and the
-    maxima of all earlier ranges come from a table with one row per range.
+    ``order_col`` must be unique.  Rows are cut into ranges; each range takes a running maximum on
+    its own, and the maxima of all earlier ranges come from a table with one row per range.
     """
-    n = df.count()
-    ranges = max(1, min(4096, -(-n // rows_per_range)))
-    if ranges > 1:
-        cuts = sorted(set(df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))))
-        tagged = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_o", outputCol="_range").transform(
-            df.withColumn("_o", F.col(order_col).cast("double"))
-        ).drop("_o")
-    else:
-        tagged = df.withColumn("_range", F.lit(0.0))
+    tagged = in_ranges(df, order_col, df.count(), rows_per_range)
     range_max = tagged.groupBy("_range").agg(F.max(value_col).alias("_rmax"))
     earlier_ranges = range_max.select(
         "_range", F.max("_rmax").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev")
@@ -118,7 +79,7 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, rows
     w = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     within = tagged.withColumn("_within", F.max(value_col).over(w))
     return (
-        within.join(F.broadcast(earlier_ranges), "_range")
+        within.join(earlier_ranges, "_range")
         .withColumn(out_col, F.greatest("_prev", "_within"))
         .drop("_range", "_prev", "_within")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.calendar import local_date, year_month
-from emporia.functions.money import cents
+from emporia.functions.money import sum_cents
 from emporia.lineage import materialize
 from emporia.operators.graph import connected_components
 from emporia.operators.ranking import count_below
@@ -26,8 +26,8 @@ REFERENCE_DATE = dt.date(2024, 7, 1)
 def paid_per_person(purchases: DataFrame, spark: SparkSession, root: str) -> DataFrame:
     """(customer_unique_id, total_paid): cents over distinct payment rows of the person's orders."""
     person_orders = purchases.select("customer_unique_id", "order_id").dropDuplicates()
-    pay = lake_rows(spark, root, "order_payments").select("order_id", cents("payment_value").alias("v"))
-    return person_orders.join(pay, "order_id").groupBy("customer_unique_id").agg(F.sum("v").alias("total_paid"))
+    pay = lake_rows(spark, root, "order_payments").select("order_id", "payment_value")
+    return person_orders.join(pay, "order_id").groupBy("customer_unique_id").agg(sum_cents("payment_value").alias("total_paid"))
 
 
 def rfm_values(spark: SparkSession, root: str, reference_date: dt.date = REFERENCE_DATE) -> DataFrame:
@@ -52,7 +52,7 @@ def customer_rfm_scores(spark: SparkSession, root: str, reference_date: dt.date
     v = rfm_values(spark, root, reference_date).transform(materialize)
     n = v.count()
     for col, out in (("recency_days", "_br"), ("frequency", "_bf"), ("monetary", "_bm")):
-        v = count_below(v, col, out, rows=n)
+        v = count_below(v, col, out)
 
     def quint(below: str) -> F.Column:
         return F.least(F.lit(4), F.expr(f"(5 * {below}) div {n}"))

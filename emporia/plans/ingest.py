@@ -129,7 +129,8 @@ def partitioned_incremental_ingest(
         existing = spark.read.schema(schema).parquet(lake_path).where(cond)
     else:
         existing = lake.empty_frame(spark, schema)
-    delta = new_records(rows, existing)
+    # few files per partition; adaptive execution splits large partitions
+    delta = new_records(rows, existing).hint("rebalance", F.col(partition_col))
     return lake.append_staged(delta, lake_path, partition_by=[partition_col]).rows_added
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from emporia.functions.calendar import local_date, year_month
 from emporia.functions.geo import valid_coordinates
-from emporia.operators.joins import broadcast_if_small
 from emporia.plans.marts import category_lookup, english_category
 from emporia.sources.snapshot import lake_rows, read_extract
 
@@ -66,7 +65,7 @@ def order_customer_states(spark: SparkSession, root: str) -> DataFrame:
 def product_category_english(spark: SparkSession, root: str) -> DataFrame:
     """(product_id, category_english) per distinct product: the lookup's English name, else the
     category itself, else 'unknown'."""
-    lookup = broadcast_if_small(category_lookup(read_extract(spark, root, "product_category_name_translation")))
+    lookup = category_lookup(read_extract(spark, root, "product_category_name_translation"))
     return (
         read_extract(spark, root, "products")
         .select("product_id", "product_category_name")

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.calendar import local_date, with_calendar_parts
-from emporia.functions.money import cents
-from emporia.operators.joins import broadcast_if_small
+from emporia.functions.money import cents, sum_cents
 from emporia.sources.snapshot import lake_rows, read_extract
 from emporia.specs import SHOP_ORDERS
 
@@ -58,7 +57,7 @@ def fct_order_payments(payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payment_count"),
         F.countDistinct("payment_type").alias("payment_type_count"),
         F.max("payment_installments").alias("max_installments"),
-        F.sum(cents("payment_value")).alias("total_paid"),
+        sum_cents("payment_value").alias("total_paid"),
     )
 
 
@@ -104,23 +103,12 @@ def english_category(name_col: str = "product_category_name", english_col: str =
 
 def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Product rows with ``product_category_name_english``; the join never adds or drops rows."""
-    lookup = broadcast_if_small(category_lookup(translation))
+    lookup = category_lookup(translation)
     return products.join(lookup, "product_category_name", "left").select(
         *products.columns, english_category().alias("product_category_name_english")
     )
 
 
-def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """(product_id, product_category_name, category_english) for each distinct product row."""
-    lookup = broadcast_if_small(category_lookup(translation))
-    return (
-        products.select("product_id", "product_category_name")
-        .dropDuplicates()
-        .join(lookup, "product_category_name", "left")
-        .select("product_id", "product_category_name", english_category().alias("category_english"))
-    )
-
-
 # --- queries over an extract snapshot folder -------------------------------------------------
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.calendar import date_start_instant, days_between, local_date
-from emporia.operators.joins import broadcast_if_small
 from emporia.plans import links
 from emporia.plans.reviews import key_in_test
 
@@ -68,8 +67,7 @@ def _with_profile(test: DataFrame, train: DataFrame) -> DataFrame:
     """Attach each test order's state profile ``q``; unseen states get the overall profile,
     a fixed-size array fetched once and inlined as a literal."""
     per_state, overall = delivery_profiles(train)
-    prof = broadcast_if_small(per_state)
-    joined = test.join(prof, test.customer_state.eqNullSafe(prof.customer_state), "left").drop(prof.customer_state)
+    joined = test.join(per_state, test.customer_state.eqNullSafe(per_state.customer_state), "left").drop(per_state.customer_state)
     q_all = overall.first()["q_all"] or []
     fallback = F.array(*[F.lit(float(v)) for v in q_all]) if q_all else F.lit(None).cast("array<double>")
     return joined.withColumn("q", F.coalesce("q", fallback))

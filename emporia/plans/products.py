@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.lineage import materialize
-from emporia.operators.joins import broadcast_if_small
 from emporia.plans import links
 from emporia.sources.snapshot import lake_rows
 
@@ -22,7 +21,7 @@ def product_dimension_outliers(spark: SparkSession, root: str, threshold: float
     stats = p.groupBy("product_category_name").agg(
         F.avg(F.col("product_weight_g").cast("double")).alias("_mu"), F.stddev_pop(F.col("product_weight_g").cast("double")).alias("_sd")
     )
-    stats = broadcast_if_small(stats.withColumnRenamed("product_category_name", "_cat"))
+    stats = stats.withColumnRenamed("product_category_name", "_cat")
     joined = p.join(stats, p.product_category_name.eqNullSafe(stats._cat))
     z = (F.col("product_weight_g") - F.col("_mu")) / F.col("_sd")
     return joined.where((F.col("_sd") > 0) & (F.abs(z) > threshold)).select(
@@ -148,8 +147,7 @@ def popular_unowned_recommendations(owned: DataFrame, k: int = 10) -> DataFrame:
 
     Exact without pairing every person with every product: a person owning ``m`` products needs at
     most the top ``k + m`` products, so each person expands to exactly that many ranks, which join
-    a global top list of ``k + max m`` products (taken with Spark's distributed top-k and shipped
-    only when its checked size allows).
+    a global top list of ``k + max m`` products (taken with Spark's distributed top-k).
     """
     buyers = owned.groupBy("product_id").agg(F.countDistinct("customer_unique_id").alias("buyers"))
     per_person = owned.groupBy("customer_unique_id").agg(F.countDistinct("product_id").alias("_m")).transform(materialize)
@@ -160,7 +158,7 @@ def popular_unowned_recommendations(owned: DataFrame, k: int = 10) -> DataFrame:
         .withColumn("_rank", F.row_number().over(Window.orderBy(F.col("buyers").desc(), F.col("product_id").asc())))
     )
     wanted = per_person.select("customer_unique_id", F.explode(F.sequence(F.lit(1), F.col("_m") + k)).alias("_rank"))
-    candidates = wanted.join(broadcast_if_small(top), "_rank").join(
+    candidates = wanted.join(top, "_rank").join(
         owned.select("customer_unique_id", "product_id"), ["customer_unique_id", "product_id"], "left_anti"
     )
     w = Window.partitionBy("customer_unique_id").orderBy("_rank")

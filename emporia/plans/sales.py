@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.functions.calendar import local_date, wall_clock
-from emporia.functions.money import cents
+from emporia.functions.money import WIDE_CENTS, cents, sum_cents
 from emporia.operators.ranking import top_k_per_group
 from emporia.plans import links
 from emporia.plans.reference_sql import CATEGORIES, LINES, ORDER_CUSTOMER_STATES, ORDER_DAYS, ORDER_MONTHS
@@ -18,7 +18,6 @@ from emporia.plans.reference_sql import cents as _c
 from emporia.sources.snapshot import lake_rows, read_extract
 
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card", "not_defined")
-CANCELED = ("canceled", "unavailable")
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -27,8 +26,8 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return lm.groupBy("purchase_month").agg(
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum(cents("price")).alias("revenue"),
-        F.sum(cents("freight_value")).alias("freight"),
+        sum_cents("price").alias("revenue"),
+        sum_cents("freight_value").alias("freight"),
     )
 
 
@@ -36,7 +35,7 @@ def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
     """Lines and item revenue per (purchase month, English category)."""
     lm = links.with_category(links.lines(spark, root).join(links.order_months(spark, root), "order_id"), spark, root)
     return lm.groupBy("purchase_month", "category_english").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(cents("price")).alias("revenue")
+        F.count(F.lit(1)).alias("lines"), sum_cents("price").alias("revenue")
     )
 
 
@@ -52,36 +51,35 @@ def revenue_rollup_state_category(spark: SparkSession, root: str) -> DataFrame:
     return lc.rollup("customer_state", "category_english").agg(
         level.cast("int").alias("grouping_level"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum(cents("price")).alias("revenue"),
+        sum_cents("price").alias("revenue"),
     ).select("grouping_level", "customer_state", "category_english", "lines", "revenue")
 
 
 def payment_type_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Paid value per purchase month with one column per payment type and 'other'."""
     pm = lake_rows(spark, root, "order_payments").join(links.order_months(spark, root), "order_id")
-    value = cents("payment_value")
-    cols = [F.coalesce(F.sum(F.when(F.col("payment_type") == t, value)), F.lit(0)).cast("decimal(22,2)").alias(t) for t in PAYMENT_TYPES]
+    cols = [F.coalesce(sum_cents(F.when(F.col("payment_type") == t, F.col("payment_value"))), F.lit(0)).cast("decimal(22,2)").alias(t) for t in PAYMENT_TYPES]
     known = F.col("payment_type").isin(*PAYMENT_TYPES)
-    other = F.coalesce(F.sum(F.when(F.col("payment_type").isNull() | ~known, value)), F.lit(0)).cast("decimal(22,2)").alias("other")
+    other = F.coalesce(sum_cents(F.when(F.col("payment_type").isNull() | ~known, F.col("payment_value"))), F.lit(0)).cast("decimal(22,2)").alias("other")
     return pm.groupBy("purchase_month").agg(*cols, other)
 
 
 def installments_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Payments and paid value per (payment type, installments); nulls form their own groups."""
     return lake_rows(spark, root, "order_payments").groupBy("payment_type", "payment_installments").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum(cents("payment_value")).alias("total_value")
+        F.count(F.lit(1)).alias("payments"), sum_cents("payment_value").alias("total_value")
     )
 
 
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each order's payments against its lines' price plus freight, classified."""
     items = links.lines(spark, root).groupBy("order_id").agg(
-        (F.coalesce(F.sum(cents("price")), F.lit(0)) + F.coalesce(F.sum(cents("freight_value")), F.lit(0)))
+        (F.coalesce(sum_cents("price"), F.lit(0)) + F.coalesce(sum_cents("freight_value"), F.lit(0)))
         .cast("decimal(22,2)")
         .alias("items_total")
     )
     paid = lake_rows(spark, root, "order_payments").groupBy("order_id").agg(
-        F.coalesce(F.sum(cents("payment_value")), F.lit(0)).cast("decimal(22,2)").alias("paid_total"),
+        F.coalesce(sum_cents("payment_value"), F.lit(0)).cast("decimal(22,2)").alias("paid_total"),
         F.lit(True).alias("_paid"),
     )
     both = items.withColumn("_items", F.lit(True)).join(paid, "order_id", "full_outer")
@@ -113,7 +111,7 @@ def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     seller totals, the review join and the delivery join all start from that table.
     """
     seller_orders = links.lines(spark, root).groupBy("seller_id", "order_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum(cents("price")).alias("_revenue")
+        F.count(F.lit(1)).alias("_lines"), sum_cents("price").alias("_revenue")
     )
     base = seller_orders.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -139,7 +137,7 @@ def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def top_sellers_per_state(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` sellers with the most item revenue in each seller state."""
     rev = links.lines(spark, root).groupBy("seller_id").agg(
-        F.coalesce(F.sum(cents("price")), F.lit(0)).cast("decimal(22,2)").alias("revenue")
+        F.coalesce(sum_cents("price"), F.lit(0)).cast("decimal(22,2)").alias("revenue")
     )
     ranked = rev.join(links.seller_attr(spark, root, "seller_state"), "seller_id", "left")
     top = top_k_per_group(ranked, ["seller_state"], [F.col("revenue").desc(), F.col("seller_id").asc()], k, spread_col="seller_id")
@@ -158,7 +156,7 @@ def top_categories_per_month(spark: SparkSession, root: str, k: int = 5) -> Data
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """(day, revenue) for days with lines; revenue in cents, 0 when all prices are null."""
     ld = links.lines(spark, root).join(links.order_days(spark, root), "order_id")
-    return ld.groupBy("day").agg(F.coalesce(F.sum(cents("price")), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+    return ld.groupBy("day").agg(F.coalesce(sum_cents("price"), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
 
 
 def daily_revenue_moving_average(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +176,7 @@ def daily_revenue_moving_average(spark: SparkSession, root: str) -> DataFrame:
 def seller_cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Per seller and purchase day with lines: revenue and the running total up to that day."""
     ld = links.lines(spark, root).join(links.order_days(spark, root), "order_id")
-    daily = ld.groupBy("seller_id", "day").agg(F.coalesce(F.sum(cents("price")), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+    daily = ld.groupBy("seller_id", "day").agg(F.coalesce(sum_cents("price"), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
     w = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cumulative_revenue", F.sum("revenue").over(w).cast("decimal(22,2)"))
 
@@ -188,8 +186,8 @@ def state_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
     lc = lines_with_customer_state(spark, root).join(links.seller_attr(spark, root, "seller_state"), "seller_id", "left")
     return lc.groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(cents("freight_value")).alias("freight"),
-        (F.sum(cents("freight_value")) / F.count(cents("freight_value"))).cast("double").alias("avg_freight"),
+        sum_cents("freight_value").alias("freight"),
+        (sum_cents("freight_value") / F.count(cents("freight_value", WIDE_CENTS))).cast("double").alias("avg_freight"),
     )
 
 

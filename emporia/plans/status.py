@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporia.operators.joins import broadcast_if_small
 from emporia.sources.snapshot import lake_rows
 
 
@@ -67,11 +66,9 @@ def extract_diff(log: DataFrame) -> DataFrame:
     """
     s = sightings(log).select("order_id", "batch_id", "order_status")
     batches = s.select("batch_id").distinct()
-    calendar = broadcast_if_small(
-        batches.select(
-            F.col("batch_id").alias("prev_batch"), F.lead("batch_id").over(Window.orderBy("batch_id")).alias("batch_id")
-        ).where(F.col("batch_id").isNotNull())
-    )
+    calendar = batches.select(
+        F.col("batch_id").alias("prev_batch"), F.lead("batch_id").over(Window.orderBy("batch_id")).alias("batch_id")
+    ).where(F.col("batch_id").isNotNull())
     previous = s.join(calendar, s.batch_id == calendar.prev_batch).select(
         "order_id", calendar.batch_id.alias("batch_id"), F.col("order_status").alias("old_status"), F.lit(True).alias("_was")
     )

@@ -1,59 +1,60 @@
 """Rebuilding the warehouse from the lake as catalog tables.
 
 The warehouse root is separate from the lake root, so an overwrite can never touch lake files.
-The orders fact is partitioned by ``year`` and ``month`` (sorted within partitions rather than
-globally, since partitioned files carry no global order); a reader filtering on a month then lists
-and scans only that partition.
+The orders fact is partitioned by ``year`` and ``month``, each file sorted by purchase time; a reader
+filtering on a month then lists and scans only that partition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporia.plans import marts
 from emporia.sources import lake
 from emporia.specs import SOURCE_TABLES
 
-# Lake tables the warehouse is built from.
-WAREHOUSE_INPUTS = (
-    "shop_orders",
-    "order_items",
-    "order_payments",
-    "order_reviews",
-    "customers",
-    "products",
-    "product_category_name_translation",
-)
-
-
-def build_warehouse_tables(frames: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, list[str]]]:
-    """The six warehouse tables (DataFrame, partition columns) from the lake frames."""
-    orders = marts.calendar_parts(frames["shop_orders"])
-    return {
-        "fct_orders": (orders.sortWithinPartitions("order_purchase_timestamp"), ["year", "month"]),
-        "fct_order_items": (marts.fct_order_items(frames["order_items"]), []),
-        "fct_order_payments": (marts.fct_order_payments(frames["order_payments"]), []),
-        "fct_order_reviews": (marts.fct_order_reviews(frames["order_reviews"]), []),
-        "dim_customers": (marts.dim_customers(frames["customers"]), []),
-        "dim_products": (marts.dim_products(frames["products"], frames["product_category_name_translation"]), []),
-    }
-
-
-def warehouse_load(spark: SparkSession, lake_root: str, warehouse_root: str, database: str) -> DataFrame:
-    """Overwrite the six warehouse tables in ``database`` at ``warehouse_root``.
-
-    Returns ``(table_name, row_count)``, counted by reading each table back from the catalog.
+
+
+def orders_by_month(orders: DataFrame) -> DataFrame:
+    """The orders fact laid out for its partitions: few files per month, large months split, each sorted."""
+    parts = [F.col("year"), F.col("month")]
+    return marts.calendar_parts(orders).hint("rebalance", *parts).sortWithinPartitions(*parts, "order_purchase_timestamp")
+
+
+#: Each warehouse table: how it is built, the lake tables it is built from, and its partition columns.
+WAREHOUSE_TABLES = {
+    "fct_orders": (orders_by_month, ["shop_orders"], ["year", "month"]),
+    "fct_order_items": (marts.fct_order_items, ["order_items"], []),
+    "fct_order_payments": (marts.fct_order_payments, ["order_payments"], []),
+    "fct_order_reviews": (marts.fct_order_reviews, ["order_reviews"], []),
+    "dim_customers": (marts.dim_customers, ["customers"], []),
+    "dim_products": (marts.dim_products, ["products", "product_category_name_translation"], []),
+}
+#: Lake tables the warehouse is built from.
+WAREHOUSE_INPUTS = [name for _, inputs, _ in WAREHOUSE_TABLES.values() for name in inputs]
+
+
+def warehouse_load(
+    spark: SparkSession, lake_root: str, warehouse_root: str, database: str, tables: list[str] | None = None
+) -> DataFrame:
+    """Overwrite the chosen warehouse tables (all by default) in ``database`` at ``warehouse_root``.
+
+    Every name is checked before anything is written.  Returns ``(table_name, row_count)``, counted
+    by reading each table back from the catalog.
     """
-    if lake_root.rstrip("/") == warehouse_root.rstrip("/") or warehouse_root.startswith(lake_root.rstrip("/") + "/"):
+    lake_root, warehouse_root = lake_root.rstrip("/"), warehouse_root.rstrip("/")
+    if f"{warehouse_root}/".startswith(f"{lake_root}/"):
         raise ValueError("the warehouse root must lie outside the lake root")
-    frames = {
-        name: lake.lake_scan(spark, f"{lake_root.rstrip('/')}/{name}", SOURCE_TABLES[name].nullable_schema)
-        for name in WAREHOUSE_INPUTS
-    }
+    unknown = set(tables or []) - set(WAREHOUSE_TABLES)
+    if unknown:
+        raise ValueError(f"unknown warehouse table(s): {', '.join(sorted(unknown))}; known: {', '.join(WAREHOUSE_TABLES)}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     counts = []
-    for name, (df, parts) in build_warehouse_tables(frames).items():
-        writer = df.write.mode("overwrite").format("parquet").option("path", f"{warehouse_root.rstrip('/')}/{name}")
+    for name in tables or WAREHOUSE_TABLES:
+        build, inputs, parts = WAREHOUSE_TABLES[name]
+        rows = build(*(lake.lake_scan(spark, f"{lake_root}/{i}", SOURCE_TABLES[i].nullable_schema) for i in inputs))
+        writer = rows.write.mode("overwrite").format("parquet").option("path", f"{warehouse_root}/{name}")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.saveAsTable(f"`{database}`.`{name}`")

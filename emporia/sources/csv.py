@@ -1,7 +1,8 @@
 """Headed CSV extracts read into a table's fixed schema.
 
 Columns bind by position (the header line is skipped, not matched), every record is kept and a
-value that does not parse as its column's type becomes null (Spark's PERMISSIVE mode).  Quoted
+value that does not parse as its column's type becomes null (Spark's PERMISSIVE mode).  An empty
+field is null, a quoted empty one an empty string.  Quoted
 fields may hold commas, doubled quotes and line breaks; tables with free text are read with
 ``multiLine``, which Spark cannot split inside one file, so such extracts should arrive as many
 files rather than one huge one.
@@ -27,6 +28,9 @@ EXTRACT_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# What the reader takes an unquoted empty field for: a value no text holds, so that "" stays an empty string.
+NULL_FIELD = "\0"
+
 
 def csv_read_options(spec: TableSpec) -> dict[str, str]:
     """Reader options for one table's extracts."""
@@ -36,6 +40,7 @@ def csv_read_options(spec: TableSpec) -> dict[str, str]:
         "mode": "PERMISSIVE",
         "escape": '"',
         "quote": '"',
+        "nullValue": NULL_FIELD,
         "multiLine": "true" if spec.multiline_csv else "false",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

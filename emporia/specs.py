@@ -52,51 +52,42 @@ def _schema(*cols: tuple[str, DataType, bool]) -> StructType:
     return StructType([StructField(n, t, nullable) for n, t, nullable in cols])
 
 
-S, B, H, I, F, TS, D, L = (
-    StringType(),
-    ByteType(),
-    ShortType(),
-    IntegerType(),
-    FloatType(),
-    TimestampType(),
-    DateType(),
-    LongType(),
-)
-
 CUSTOMERS = TableSpec(
     "customers",
     _schema(
-        ("customer_id", S, False),
-        ("customer_unique_id", S, False),
-        ("customer_zip_code_prefix", S, False),
-        ("customer_city", S, False),
-        ("customer_state", S, False),
+        ("customer_id", StringType(), False),
+        ("customer_unique_id", StringType(), False),
+        ("customer_zip_code_prefix", StringType(), False),
+        ("customer_city", StringType(), False),
+        ("customer_state", StringType(), False),
     ),
     key=("customer_id",),
+    multiline_csv=True,
 )
 
 GEOLOCATION = TableSpec(
     "geolocation",
     _schema(
-        ("geolocation_zip_code_prefix", S, False),
-        ("geolocation_lat", F, False),
-        ("geolocation_lng", F, False),
-        ("geolocation_city", S, False),
-        ("geolocation_state", S, False),
+        ("geolocation_zip_code_prefix", StringType(), False),
+        ("geolocation_lat", FloatType(), False),
+        ("geolocation_lng", FloatType(), False),
+        ("geolocation_city", StringType(), False),
+        ("geolocation_state", StringType(), False),
     ),
+    multiline_csv=True,
 )
 
 SHOP_ORDERS = TableSpec(
     "shop_orders",
     _schema(
-        ("order_id", S, False),
-        ("customer_id", S, False),
-        ("order_status", S, False),
-        ("order_purchase_timestamp", TS, False),
-        ("order_approved_at", TS, True),
-        ("order_delivered_carrier_date", TS, True),
-        ("order_delivered_customer_date", TS, True),
-        ("order_estimated_delivery_date", D, False),
+        ("order_id", StringType(), False),
+        ("customer_id", StringType(), False),
+        ("order_status", StringType(), False),
+        ("order_purchase_timestamp", TimestampType(), False),
+        ("order_approved_at", TimestampType(), True),
+        ("order_delivered_carrier_date", TimestampType(), True),
+        ("order_delivered_customer_date", TimestampType(), True),
+        ("order_estimated_delivery_date", DateType(), False),
     ),
     key=("order_id",),
 )
@@ -104,13 +95,13 @@ SHOP_ORDERS = TableSpec(
 ORDER_ITEMS = TableSpec(
     "order_items",
     _schema(
-        ("order_id", S, False),
-        ("order_item_id", S, False),
-        ("product_id", S, False),
-        ("seller_id", S, False),
-        ("shipping_limit_date", TS, False),
-        ("price", F, False),
-        ("freight_value", F, False),
+        ("order_id", StringType(), False),
+        ("order_item_id", StringType(), False),
+        ("product_id", StringType(), False),
+        ("seller_id", StringType(), False),
+        ("shipping_limit_date", TimestampType(), False),
+        ("price", FloatType(), False),
+        ("freight_value", FloatType(), False),
     ),
     key=("order_id", "order_item_id"),
 )
@@ -118,11 +109,11 @@ ORDER_ITEMS = TableSpec(
 ORDER_PAYMENTS = TableSpec(
     "order_payments",
     _schema(
-        ("order_id", S, False),
-        ("payment_sequential", B, False),
-        ("payment_type", S, False),
-        ("payment_installments", B, False),
-        ("payment_value", F, False),
+        ("order_id", StringType(), False),
+        ("payment_sequential", ByteType(), False),
+        ("payment_type", StringType(), False),
+        ("payment_installments", ByteType(), False),
+        ("payment_value", FloatType(), False),
     ),
     key=("order_id", "payment_sequential"),
 )
@@ -130,13 +121,13 @@ ORDER_PAYMENTS = TableSpec(
 ORDER_REVIEWS = TableSpec(
     "order_reviews",
     _schema(
-        ("review_id", S, False),
-        ("order_id", S, False),
-        ("review_score", B, False),
-        ("review_comment_title", S, True),
-        ("review_comment_message", S, True),
-        ("review_creation_date", D, False),
-        ("review_answer_timestamp", TS, False),
+        ("review_id", StringType(), False),
+        ("order_id", StringType(), False),
+        ("review_score", ByteType(), False),
+        ("review_comment_title", StringType(), True),
+        ("review_comment_message", StringType(), True),
+        ("review_creation_date", DateType(), False),
+        ("review_answer_timestamp", TimestampType(), False),
     ),
     key=("review_id", "order_id"),
     multiline_csv=True,
@@ -146,15 +137,15 @@ ORDER_REVIEWS = TableSpec(
 PRODUCTS = TableSpec(
     "products",
     _schema(
-        ("product_id", S, False),
-        ("product_category_name", S, True),
-        ("product_name_length", B, False),
-        ("product_description_length", H, True),
-        ("product_photos_qty", B, True),
-        ("product_weight_g", I, False),
-        ("product_length_cm", H, False),
-        ("product_height_cm", H, False),
-        ("product_width_cm", H, False),
+        ("product_id", StringType(), False),
+        ("product_category_name", StringType(), True),
+        ("product_name_length", ByteType(), False),
+        ("product_description_length", ShortType(), True),
+        ("product_photos_qty", ByteType(), True),
+        ("product_weight_g", IntegerType(), False),
+        ("product_length_cm", ShortType(), False),
+        ("product_height_cm", ShortType(), False),
+        ("product_width_cm", ShortType(), False),
     ),
     key=("product_id",),
 )
@@ -162,8 +153,8 @@ PRODUCTS = TableSpec(
 CATEGORY_TRANSLATION = TableSpec(
     "product_category_name_translation",
     _schema(
-        ("product_category_name", S, False),
-        ("product_category_name_english", S, False),
+        ("product_category_name", StringType(), False),
+        ("product_category_name_english", StringType(), False),
     ),
     key=("product_category_name",),
 )
@@ -171,21 +162,22 @@ CATEGORY_TRANSLATION = TableSpec(
 SELLERS = TableSpec(
     "sellers",
     _schema(
-        ("seller_id", S, False),
-        ("seller_zip_code_prefix", S, False),
-        ("seller_city", S, False),
-        ("seller_state", S, False),
+        ("seller_id", StringType(), False),
+        ("seller_zip_code_prefix", StringType(), False),
+        ("seller_city", StringType(), False),
+        ("seller_state", StringType(), False),
     ),
     key=("seller_id",),
+    multiline_csv=True,
 )
 
 ORDER_STATUS_LOG = TableSpec(
     "order_status_log",
     _schema(
-        ("order_id", S, False),
-        ("batch_id", L, False),
-        ("order_status", S, False),
-        ("extracted_at", TS, False),
+        ("order_id", StringType(), False),
+        ("batch_id", LongType(), False),
+        ("order_status", StringType(), False),
+        ("extracted_at", TimestampType(), False),
     ),
     key=("order_id", "batch_id"),
 )

@@ -59,6 +59,15 @@ def test_csv_round_trip_of_quoted_multiline_text(spark, workdir):
     assert back == sorted(rows)
 
 
+def test_csv_round_trip_of_city_names_with_line_breaks_and_empty_strings(spark, workdir):
+    # made-up customers
+    rows = [("c1", "u1", "01234", "two\nlines", "AB"), ("c2", "u2", "", None, "AB")]
+    spec = SOURCE_TABLES["customers"]
+    path = os.path.join(workdir, "customers.csv")
+    write_csv_extract(spark.createDataFrame(rows, spec.nullable_schema), path)
+    assert sorted(tuple(r) for r in csv_typed_scan(spark, path, spec).collect()) == rows
+
+
 def test_new_records_row_identity(spark):
     incoming = spark.createDataFrame(
         [("a", None), ("a", None), ("b", 1.0), ("b", 1.0), ("n", float("nan")), ("z", -0.0), ("c", 2.0)], KV.schema

@@ -4,35 +4,47 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from emporia.functions.calendar import local_date, wall_clock, with_calendar_parts
+from emporia.functions.money import sum_cents
 from emporia.functions.text import standard_city, words
 from emporia.operators.graph import connected_components
 from emporia.operators.quantiles import exact_percentiles
-from emporia.operators.ranking import count_below, dense_index, top_k_per_group
+from emporia.operators.ranking import count_below, top_k_per_group
 from emporia.plans.status import current_state, extract_diff, status_changes, status_history_scd2
 
 
-@pytest.mark.parametrize("rows_per_bucket", [40, 1_000_000])
-def test_count_below_matches_brute_force(spark, rows_per_bucket):
+@pytest.mark.parametrize("values_per_range", [8, 1_000_000])
+def test_count_below_matches_brute_force(spark, values_per_range):
     rng = random.Random(1)
     vals = [rng.choice([None, 0, 1, 1, 2, 5, 5, 5]) if i % 7 else rng.randint(-50, 50) for i in range(500)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id int, v int")
-    got = {r["id"]: r["below"] for r in count_below(df, "v", rows_per_bucket=rows_per_bucket).collect()}
+    got = {r["id"]: r["below"] for r in count_below(df, "v", values_per_range=values_per_range).collect()}
     present = [v for v in vals if v is not None]
     for i, v in enumerate(vals):
         assert got[i] == (None if v is None else sum(1 for x in present if x < v))
 
 
-def test_dense_index_numbers_each_key_once(spark):
-    df = spark.createDataFrame([(str(i % 37),) for i in range(300)] + [(None,)], "k string")
-    idx = dense_index(df, "k", rows_per_bucket=8).collect()
-    assert sorted(r["idx"] for r in idx) == list(range(37))
-    assert len({r["k"] for r in idx}) == 37
+def test_count_below_spreads_a_value_that_nearly_all_rows_share(spark):
+    df = spark.range(20_000, numPartitions=8).withColumn("v", F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(1))
+    below = count_below(df, "v").withColumn("task", F.spark_partition_id())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = below.groupBy("task").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in per_task) < 10_000
+    assert {r["below"] for r in below.where("v = 1").select("below").distinct().collect()} == {1}
+
+
+def test_sums_of_money_count_amounts_of_ten_billion_and_more(spark):
+    df = spark.createDataFrame([(2.0**34,), (0.25,), (None,), (float("nan"),)], "v float")
+    assert df.select(sum_cents("v")).first()[0] == Decimal("17179869184.25")
 
 
 def test_top_k_per_group_matches_sorting(spark):

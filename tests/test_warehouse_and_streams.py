@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from emporia.plans import ingest, warehouse
@@ -31,11 +32,14 @@ def test_warehouse_load_counts_and_prunes_by_month(spark, workdir):
     month = spark.table(f"{db}.fct_orders").where((F.col("year") == 2023) & (F.col("month") == 5))
     plan = month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "isnotnull(year" in plan
-    try:
+    files = spark.table(f"{db}.fct_orders").select(F.input_file_name().alias("file"), "year", "month").distinct()
+    assert files.groupBy("year", "month").count().where("count > 1").isEmpty()
+    chosen = warehouse.warehouse_load(spark, lake_root, os.path.join(workdir, "warehouse"), db, ["dim_customers"])
+    assert dict(chosen.collect()) == {"dim_customers": counts["dim_customers"]}
+    with pytest.raises(ValueError):
+        warehouse.warehouse_load(spark, lake_root, os.path.join(workdir, "warehouse"), db, ["dim_nothing"])
+    with pytest.raises(ValueError):
         warehouse.warehouse_load(spark, lake_root, os.path.join(lake_root, "wh"), db)
-        raise AssertionError("a warehouse inside the lake must be refused")
-    except ValueError:
-        pass
 
 
 def test_jdbc_overwrite_then_append(spark):
@@ -47,6 +51,8 @@ def test_jdbc_overwrite_then_append(spark):
     back = jdbc_read(spark, url, "T1")
     rows = sorted((r[0], r[1], r[2]) for r in back.collect())
     assert rows == sorted((r[0], r[1], r[2]) for r in df.collect())
+    halves = jdbc_read(spark, url, "T1", predicates=['"n" = 1', '"n" = 2'])
+    assert halves.rdd.getNumPartitions() == 2 and sorted(r[0] for r in halves.collect()) == ["a", "b"]
     jdbc_export(df, url, "T1", mode="append")
     assert jdbc_read(spark, url, "T1").count() == 4
     jdbc_export(df, url, "T1", mode="overwrite")
