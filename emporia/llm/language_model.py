@@ -1,18 +1,20 @@
-"""Stupid-backoff language-model scores, computed with joins.
+"""Stupid-backoff language-model scores from n-gram count tables partitioned by hash.
 
-All word pairs of the corpus are counted in tables partitioned by hash.  A document's words are
-exploded and joined to them: a word scores the relative frequency of its pair with the word before,
-or, if that pair occurs nowhere else, a fixed fraction of its own relative frequency.  The logarithms
-are summed per document.
+A word scores the relative frequency of its pair with the word before, or, if that pair occurs
+nowhere else, a fixed fraction of its own relative frequency.  A document's score is the mean
+logarithm over its words.
 
-Counts are aggregated before they are shuffled, and frequent words only meet in joins that adaptive
-execution splits, so no task depends on how common a word is.
+Documents are dealt into blocks of bounded size.  A block counts its own n-grams and sends each one
+once, with its count, to the table that holds the n-gram's hash range.  The tables add the counts up
+over the whole corpus, and each block joins the totals back to the n-grams of its documents.  So the
+work per table does not depend on how often an n-gram occurs, and an n-gram crosses the network once
+per block, not once per occurrence.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,40 +25,87 @@ BACKOFF = 0.4
 #: Occurrences from which a pair counts as known; a single one is the scored text itself.
 LEAST_COUNT = 2
 SPACE = r"[\x20\x09-\x0D]+"
+#: Bytes of text in a block, on average.  A task needs about 30 times as much memory.  Blocks and hash
+#: ranges grow in number with the corpus, so larger executors should take larger blocks.
+BLOCK_BYTES = 8 << 20
+#: The key of the n-gram without words, whose count is the number of all words.
+NO_WORDS = np.zeros(1, np.uint64)
 
 
-def word_rows(docs: DataFrame) -> DataFrame:
-    """(doc, word, before, pair): a row per word, as hashes of the lower-cased words; the first has no pair."""
-    words = F.transform(F.array_remove(F.split(F.lower("text"), SPACE), ""), lambda w: F.xxhash64(w))
-    before = F.concat(F.array(F.lit(None).cast("long")), "words")
-    each = docs.select("doc", words.alias("words")).select("doc", F.inline(F.zip_with("words", before, lambda w, b: F.struct(w.alias("word"), b.alias("before")))))
-    rows = each.where("word IS NOT NULL")
-    return rows.withColumn("pair", F.when(F.col("before").isNotNull(), F.xxhash64("before", "word")))
-
-
-def score_tables(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(pair, log_pair) of the known pairs and (word, log_word) of all words."""
-    words = rows.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    total = words.agg(F.sum("n")).first()[0] or 1
-    pairs = rows.where("pair IS NOT NULL").groupBy("pair", "before").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= LEAST_COUNT)
-    known = pairs.join(words.withColumnRenamed("word", "before"), "before").select("pair", F.ln(F.col("both") / F.col("n")).alias("log_pair"))
-    return known, words.select("word", (F.ln(F.col("n") / total) + math.log(BACKOFF)).alias("log_word"))
+def ngrams(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of a block's n-grams, which words follow another of their text, and each text's length.
 
-
-def language_scores(docs: DataFrame) -> DataFrame:
+    The keys are those of no word, of each word, and of each pair, in the order of the texts.
+    """
+    lengths = np.diff(words.offsets.to_numpy())
+    flat = words.flatten().to_numpy().view(np.uint64)
+    follows = np.ones(len(flat), bool)
+    follows[(np.cumsum(lengths) - lengths)[lengths > 0]] = False
+    # words are hashes already, so an odd multiple of one plus the other spreads as well as they do
+    pairs = flat[:-1] * np.uint64(0x9E3779B97F4A7C15) + flat[1:]
+    return np.concatenate([NO_WORDS, flat, pairs[follows[1:]]]), follows, lengths
+
+
+def block_counts(ranges: int, block: pa.Table) -> pa.Table:
+    """(range, block, keys, counts): a block's distinct n-grams in order of their keys, cut at the hash ranges."""
+    found, follows, _ = ngrams(block["words"].combine_chunks())
+    keys, counts = np.unique(found, return_counts=True)
+    counts[0] = len(follows)
+    edges = np.searchsorted(keys, np.arange(ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges))
+    edges = np.append(edges, len(keys)).astype(np.int32)
+    held = np.flatnonzero(np.diff(edges))
+    offsets = pa.array(np.append(edges[held], len(keys)).astype(np.int32))
+    columns = [
+        pa.array(held, pa.int64()),
+        pa.array(np.full(len(held), block["block"][0].as_py()), pa.int64()),
+        pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64))),
+        pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
+    ]
+    return pa.table(columns, ["range", "block", "keys", "counts"])
+
+
+def corpus_counts(sent: pa.Table) -> pa.Table:
+    """(range, block, totals): what all blocks together counted of each n-gram that a block sent."""
+    keys, counts = (sent[name].combine_chunks() for name in ("keys", "counts"))
+    _, place = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+    # sums of integers below 2**53 are exact as floats
+    totals = np.bincount(place, counts.flatten().to_numpy())[place].astype(np.int64)
+    offsets = np.append(0, np.cumsum(np.diff(keys.offsets.to_numpy()))).astype(np.int32)
+    return pa.table([sent["range"], sent["block"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(totals))], ["range", "block", "totals"])
+
+
+def block_scores(block: pa.Table, counted: pa.Table) -> pa.Table:
+    """(doc_id, n_words, score) of a block's documents, from the totals of its n-grams."""
+    found, follows, lengths = ngrams(block["words"].combine_chunks())
+    _, place = np.unique(found, return_inverse=True)
+    times = counted.sort_by("range")["totals"].combine_chunks().flatten().to_numpy()[place]
+    word = times[1 : len(follows) + 1]
+    pair = np.zeros(len(follows), np.int64)
+    pair[follows] = times[len(follows) + 1 :]
+    before = np.append(1, word[:-1])[: len(word)]
+    known = pair >= LEAST_COUNT
+    logs = np.log(np.where(known, pair / before, BACKOFF * word / max(times[0], 1)))
+    sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs, len(lengths))
+    scores = pa.array(sums / np.maximum(lengths, 1), pa.float64(), mask=lengths == 0)
+    return pa.table([block["doc_id"], pa.array(lengths, pa.int64()), scores], ["doc_id", "n_words", "score"])
+
+
+def language_scores(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, n_words, score) for every document: its words, and their mean log score.
 
     A null or blank text has no words and a null score.  Repeated rows count as often as they occur.
+    An empty table gives an empty result.
     """
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("doc", F.xxhash64("doc_id", "text"))
-    rows = word_rows(keyed)
-    pairs, words = score_tables(rows)
-    judged = rows.join(pairs, "pair", "left").select("doc", "word", "log_pair")
-    seen = judged.where("log_pair IS NOT NULL").groupBy("doc").agg(F.sum("log_pair").alias("total"), F.count(F.lit(1)).alias("n"))
-    unseen = judged.where("log_pair IS NULL").join(words, "word").groupBy("doc").agg(F.sum("log_word").alias("total"), F.count(F.lit(1)).alias("n"))
-    sums = seen.union(unseen).groupBy("doc").agg((F.sum("total") / F.sum("n")).alias("score"))
-    n_words = F.size(F.array_remove(F.split("text", SPACE), "")).cast("long")
-    return keyed.select("doc_id", "doc", n_words.alias("n_words")).join(sums, "doc", "left").select("doc_id", "n_words", "score")
+    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition("block")
+    # words are hashed after the shuffle, which moves the texts once for both uses
+    words = F.transform(F.array_remove(F.split(F.lower("text"), SPACE), ""), lambda w: F.xxhash64(w))
+    block = dealt.select("block", "doc_id", words.alias("words")).groupBy("block")
+    sent = block.applyInArrow(lambda part: block_counts(blocks, part), "range long, block long, keys array<long>, counts array<long>")
+    counted = sent.groupBy("range").applyInArrow(corpus_counts, "range long, block long, totals array<long>")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return block.cogroup(counted.groupBy("block")).applyInArrow(block_scores, f"doc_id {id_type}, n_words long, score double")
 
 
 def document_language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
