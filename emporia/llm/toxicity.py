@@ -28,6 +28,8 @@ from emporia.llm.texts import LOWER, map_texts, read_documents
 
 #: Most texts fitted on, for the toxic and for the unlabelled ones: those with the smallest hash of their id.
 SAMPLE_TEXTS = 4000
+#: Parts in which sampled texts reach the driver.
+FETCHES = 8
 #: Words the model looks at: those whose share of texts differs most between the two samples.
 WORDS = 1000
 FOLDS = 5
@@ -77,7 +79,8 @@ def fit(toxic: Sequence[bytes], unlabelled: Sequence[bytes], prior: float, words
     if not chosen:
         return ToxicityModel({}, float(np.log(prior / (1 - prior))))
     place = {w: i for i, w in enumerate(chosen)}
-    x = [np.zeros((len(side), len(chosen) + 1), np.float32) for side in sets]
+    # of the same type as the weights, or each step would copy them
+    x = [np.zeros((len(side), len(chosen) + 1)) for side in sets]
     for rows, side in zip(x, sets):
         rows[:, -1] = 1
         for row, text in zip(rows, side):
@@ -126,7 +129,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS)
     def texts(ids: DataFrame) -> list[bytes]:
         chosen = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
         rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-        return [bytes(r.text or b"") for r in rows.toLocalIterator()]
+        # each partition is fetched by a job of its own, so the few sampled texts move into few partitions
+        return [bytes(r.text or b"") for r in rows.repartition(FETCHES).toLocalIterator()]
 
     toxic = texts(known.where(F.col("toxic") == 1).select("doc_id"))
     unlabelled = texts(docs.where(~held_out()).select("doc_id"))
