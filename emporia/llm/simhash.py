@@ -109,7 +109,8 @@ def stars(members: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
         root, rest = rest[0], rest[1:]
         fresh = [root]
         while fresh and len(rest):
-            near = np.bitwise_count(rest ^ fresh.pop()) <= distance
+            # of a signed value, bitwise_count would count the bits of its magnitude
+            near = np.bitwise_count((rest ^ fresh.pop()).view(np.uint64)) <= distance
             if near.any():
                 fresh.extend(rest[near])
                 ends.append(rest[near])
