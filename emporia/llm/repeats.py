@@ -7,10 +7,10 @@ grams of ``length // 2`` bytes, the gram with the smallest hash is an anchor.  T
 the bytes alone, so equal strings hold equal anchors at equal places, and no repeat is missed.
 
 Spark deals the anchors by gram and keeps the grams that occur twice.  Inside a task, the suffixes
-of a gram are sorted deep-shallow: multikey quicksort orders them by their first bytes, and groups
-that still agree at a fixed depth are finished by blind tries.  Suffixes that share too little with
-both neighbours cannot hold a repeat.  For the others, the strings around the anchor are compared
-through their hashes, place by place, which gives the exact bytes to remove.
+of a gram are sorted deep-shallow: multikey quicksort orders them by the first bytes after those they
+share, and groups that still agree at a fixed depth are finished by blind tries.  The reversed bytes
+before the anchors are sorted likewise.  The common prefixes of neighbours in the two orders tell
+which strings around the anchors are equal, which gives the exact bytes to remove.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from emporia.llm.texts import map_texts, read_documents
 LENGTH = 400
 #: Bytes that multikey quicksort looks at before blind tries take over.
 SHALLOW = 16
+#: Strings around the anchors of one gram that are compared at a time.
+PLACES_AT_ONCE = 1 << 20
 #: Texts are hashed in stretches of this many bytes, which overlap.
 STRETCH = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
@@ -137,13 +139,14 @@ def blind_trie_order(strings: list[bytes], depth: int) -> list[bytes]:
 
 
 def suffix_order(strings: list[bytes], shallow: int = SHALLOW) -> list[bytes]:
-    """Distinct strings in order: multikey quicksort to a shallow depth, blind tries below it."""
-    ordered, waiting = [], [(strings, 0)]
+    """Distinct strings in order: past the bytes that all share, multikey quicksort to a shallow depth, and blind tries below it."""
+    start = min((common(strings[0], s) for s in strings[1:]), default=0)
+    ordered, waiting = [], [(strings, start)]
     while waiting:
         group, depth = waiting.pop()
         if len(group) < 2:
             ordered.extend(group)
-        elif depth >= shallow:
+        elif depth >= start + shallow:
             ordered.extend(blind_trie_order(group, depth))
         else:
             keys = [s[depth : depth + 1] for s in group]
@@ -154,16 +157,20 @@ def suffix_order(strings: list[bytes], shallow: int = SHALLOW) -> list[bytes]:
     return ordered
 
 
-def may_repeat(suffixes: list[bytes], least: int) -> set[bytes]:
-    """The suffixes that occur twice, or share ``least`` bytes with another, told by the order alone."""
-    seen, found = set(), set()
-    for s in suffixes:
-        (found if s in seen else seen).add(s)
-    ordered = suffix_order(list(seen))
-    for a, b in zip(ordered, ordered[1:]):
-        if common(a, b) >= least:
-            found |= {a, b}
-    return found
+class Prefixes:
+    """Which of some strings share their first bytes, told by the common prefixes of neighbours in their order."""
+
+    def __init__(self, strings: list[bytes]):
+        ordered = suffix_order(list(set(strings)))
+        places = {s: i for i, s in enumerate(ordered)}
+        self.place = np.array([places[s] for s in strings])
+        self.size = np.array([len(s) for s in strings])
+        self.shared = np.array([0, *map(common, ordered, ordered[1:])])
+
+    def groups(self, least: np.ndarray) -> np.ndarray:
+        """A row for each string: for each number in ``least``, the group of strings that share so many bytes; 0 if it is shorter."""
+        numbers = np.cumsum(self.shared[:, None] < least, axis=0) + 1
+        return np.where(self.size[:, None] >= least, numbers[self.place], 0)
 
 
 def _anchor_rows(length: int) -> Callable[[list[bytes]], tuple]:
@@ -192,25 +199,20 @@ def _contexts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 def repeated_around(contexts: list[tuple[bytes, bytes]], length: int) -> dict[int, tuple[int, int]]:
     """For distinct contexts (before, suffix) of one gram, by number: how far before and from the anchor
     the strings reach that another of them has at the same place."""
-    likely = may_repeat([suffix for _, suffix in contexts], length // 2)
-    keys, owners, places = [], [], []
-    for i, (before, suffix) in enumerate(contexts):
-        n = len(before) + len(suffix) - length + 1
-        if suffix in likely and n > 0:
-            at = np.arange(len(before), len(before) - n, -1)
-            hashes = gram_hashes(np.frombuffer(before + suffix, np.uint8), length)
-            keys.append(mixed(hashes ^ (at.astype(np.uint64) * np.uint64(BASE)))[at >= 0])
-            places.append(at[at >= 0])
-            owners.append(np.full(len(places[-1]), i))
-    if len(keys) < 2:
-        return {}
-    _, which, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    twice = counts[which] > 1
-    owner, at = np.concatenate(owners)[twice], np.concatenate(places)[twice]
-    # all these strings cover the anchor, so together they are one stretch; places fall within an owner
-    firsts = np.flatnonzero(np.diff(owner, prepend=-1))
-    lasts = np.append(firsts[1:], len(owner)) - 1
-    return {int(owner[f]): (int(at[f]), length - int(at[l])) for f, l in zip(firsts, lasts)} if len(owner) else {}
+    n = len(contexts)
+    before, suffixes = Prefixes([b[::-1] for b, _ in contexts]), Prefixes([s for _, s in contexts])
+    least, most = np.full(n, length), np.full(n, -1)
+    step = max(1, PLACES_AT_ONCE // n)
+    for at in range(0, length - length // 2 + 1, step):
+        # a string that starts so many bytes before the anchor repeats if another context shares both its parts
+        ahead = np.arange(at, min(at + step, length - length // 2 + 1))
+        left, right = before.groups(ahead), suffixes.groups(length - ahead)
+        _, which, counts = np.unique((ahead * (n + 2) + left) * (n + 2) + right, return_inverse=True, return_counts=True)
+        twice = (counts[which].reshape(left.shape) > 1) & (left > 0) & (right > 0)
+        least = np.minimum(least, np.where(twice, ahead, length).min(1))
+        most = np.maximum(most, np.where(twice, ahead, -1).max(1))
+    # all these strings cover the anchor, so together they are one stretch
+    return {int(i): (int(most[i]), length - int(least[i])) for i in np.flatnonzero(most >= 0)}
 
 
 def covered(places: list[int], before: list[bytes], suffixes: list[bytes], length: int) -> list[tuple[int, int, int]]:
