@@ -1,8 +1,8 @@
 """Stupid-backoff language-model scores from n-gram count tables partitioned by hash.
 
-A word scores the relative frequency of its pair with the word before, or, if that pair occurs
-nowhere else, a fixed fraction of its own relative frequency.  A document's score is the mean
-logarithm over its words.
+A word scores how often it follows the words before it, relative to how often those occur.  If that
+n-gram occurs nowhere else, the word scores a fixed fraction of what it does after one word less, and
+so on down to its own relative frequency.  A document's score is the mean logarithm over its words.
 
 Documents are dealt into blocks of bounded size.  A block counts its own n-grams and sends each one
 once, with its count, to the table that holds the n-gram's hash range.  The tables add the counts up
@@ -13,6 +13,8 @@ per block, not once per occurrence.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +22,9 @@ from pyspark.sql import functions as F
 
 from emporia.llm.texts import read_documents
 
-#: What a word loses when its pair is unknown.
+#: What a word loses with each n-gram that is unknown, or too long for the words before it.
 BACKOFF = 0.4
-#: Occurrences from which a pair counts as known; a single one is the scored text itself.
+#: Occurrences from which an n-gram counts as known; a single one is the scored text itself.
 LEAST_COUNT = 2
 SPACE = r"[\x20\x09-\x0D]+"
 #: Bytes of text in a block, on average.  A task needs about 30 times as much memory.  Blocks and hash
@@ -32,25 +34,28 @@ BLOCK_BYTES = 8 << 20
 NO_WORDS = np.zeros(1, np.uint64)
 
 
-def ngrams(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys of a block's n-grams, which words follow another of their text, and each text's length.
+def ngrams(words: pa.ListArray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The keys of a block's n-grams by length, each word's place in its text, and each text's length.
 
-    The keys are those of no word, of each word, and of each pair, in the order of the texts.
+    The keys are those of no word, of each word, of each pair and so on up to ``order`` words, in the
+    order of the texts.
     """
     lengths = np.diff(words.offsets.to_numpy())
     flat = words.flatten().to_numpy().view(np.uint64)
-    follows = np.ones(len(flat), bool)
-    follows[(np.cumsum(lengths) - lengths)[lengths > 0]] = False
-    # words are hashes already, so an odd multiple of one plus the other spreads as well as they do
-    pairs = flat[:-1] * np.uint64(0x9E3779B97F4A7C15) + flat[1:]
-    return np.concatenate([NO_WORDS, flat, pairs[follows[1:]]]), follows, lengths
+    places = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    keys, last = [NO_WORDS, flat], flat
+    for n in range(1, order):
+        # words are hashes already, so an odd multiple of one plus the other spreads as well as they do
+        last = last[:-1] * np.uint64(0x9E3779B97F4A7C15) + flat[n:]
+        keys.append(last[places[n:] >= n])
+    return keys, places, lengths
 
 
-def block_counts(ranges: int, block: pa.Table) -> pa.Table:
+def block_counts(ranges: int, order: int, block: pa.Table) -> pa.Table:
     """(range, block, keys, counts): a block's distinct n-grams in order of their keys, cut at the hash ranges."""
-    found, follows, _ = ngrams(block["words"].combine_chunks())
-    keys, counts = np.unique(found, return_counts=True)
-    counts[0] = len(follows)
+    found, places, _ = ngrams(block["words"].combine_chunks(), order)
+    keys, counts = np.unique(np.concatenate(found), return_counts=True)
+    counts[0] = len(places)
     edges = np.searchsorted(keys, np.arange(ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges))
     edges = np.append(edges, len(keys)).astype(np.int32)
     held = np.flatnonzero(np.diff(edges))
@@ -74,26 +79,29 @@ def corpus_counts(sent: pa.Table) -> pa.Table:
     return pa.table([sent["range"], sent["block"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(totals))], ["range", "block", "totals"])
 
 
-def block_scores(block: pa.Table, counted: pa.Table) -> pa.Table:
+def block_scores(order: int, block: pa.Table, counted: pa.Table) -> pa.Table:
     """(doc_id, n_words, score) of a block's documents, from the totals of its n-grams."""
-    found, follows, lengths = ngrams(block["words"].combine_chunks())
-    _, place = np.unique(found, return_inverse=True)
-    times = counted.sort_by("range")["totals"].combine_chunks().flatten().to_numpy()[place]
-    word = times[1 : len(follows) + 1]
-    pair = np.zeros(len(follows), np.int64)
-    pair[follows] = times[len(follows) + 1 :]
-    before = np.append(1, word[:-1])[: len(word)]
-    known = pair >= LEAST_COUNT
-    logs = np.log(np.where(known, pair / before, BACKOFF * word / max(times[0], 1)))
+    found, places, lengths = ngrams(block["words"].combine_chunks(), order)
+    _, which = np.unique(np.concatenate(found), return_inverse=True)
+    times = counted.sort_by("range")["totals"].combine_chunks().flatten().to_numpy()[which]
+    total, before, *longer = np.split(times, np.cumsum([len(keys) for keys in found])[:-1])
+    chances = before / max(total[0], 1)
+    for n, known in enumerate(longer, 1):
+        follows = places >= n
+        times = np.zeros(len(places), np.int64)
+        times[follows] = known
+        chances = np.where(times >= LEAST_COUNT, times / np.append(1, before[:-1])[: len(before)].clip(1), BACKOFF * chances)
+        before = times
+    logs = np.log(chances)
     sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs, len(lengths))
     scores = pa.array(sums / np.maximum(lengths, 1), pa.float64(), mask=lengths == 0)
     return pa.table([block["doc_id"], pa.array(lengths, pa.int64()), scores], ["doc_id", "n_words", "score"])
 
 
-def language_scores(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def language_scores(docs: DataFrame, block_bytes: int = BLOCK_BYTES, order: int = 2) -> DataFrame:
     """(doc_id, n_words, score) for every document: its words, and their mean log score.
 
-    A null or blank text has no words and a null score.  Repeated rows count as often as they occur.
+    ``order`` is the number of words in the longest n-grams.  A null or blank text has no words and a null score.  Repeated rows count as often as they occur.
     An empty table gives an empty result.
     """
     blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
@@ -102,12 +110,12 @@ def language_scores(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     # words are hashed after the shuffle, which moves the texts once for both uses
     words = F.transform(F.array_remove(F.split(F.lower("text"), SPACE), ""), lambda w: F.xxhash64(w))
     block = dealt.select("block", "doc_id", words.alias("words")).groupBy("block")
-    sent = block.applyInArrow(lambda part: block_counts(blocks, part), "range long, block long, keys array<long>, counts array<long>")
+    sent = block.applyInArrow(lambda part: block_counts(blocks, order, part), "range long, block long, keys array<long>, counts array<long>")
     counted = sent.groupBy("range").applyInArrow(corpus_counts, "range long, block long, totals array<long>")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return block.cogroup(counted.groupBy("block")).applyInArrow(block_scores, f"doc_id {id_type}, n_words long, score double")
+    return block.cogroup(counted.groupBy("block")).applyInArrow(partial(block_scores, order), f"doc_id {id_type}, n_words long, score double")
 
 
 def document_language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's mean log score under a model of the whole corpus."""
-    return language_scores(read_documents(spark, sf_dir))
+    """Every document's mean log score under a model of the whole corpus, with n-grams of up to three words."""
+    return language_scores(read_documents(spark, sf_dir), order=3)
