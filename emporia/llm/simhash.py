@@ -150,12 +150,16 @@ def near_duplicates(
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents, all columns, with only the smallest doc_id of each near-duplicate group kept.
+    """One row of each near-duplicate group, with all its columns.
 
-    A document without an id cannot be told from others and is kept.
+    It is the one with the smallest doc_id, and among rows that share this id, with the smallest hash of
+    its text.  Rows without an id come last.  Of rows equal in id and text any one is kept.
     """
-    extra = near_duplicates(docs, shingle_words, distance).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(extra.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, distance)
+    # repeated rows are reduced before the shuffle
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row")).groupBy("key").agg(F.first("row").alias("row"))
+    return rows.join(groups.select(F.col("component_id").alias("key")).distinct(), "key", "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
