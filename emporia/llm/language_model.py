@@ -34,6 +34,17 @@ BLOCK_BYTES = 8 << 20
 NO_WORDS = np.zeros(1, np.uint64)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """64-bit integers in fewer bytes: all lowest bytes, then all second ones and so on, each lot compressed by itself."""
+    return b"".join(pa.compress(lot.tobytes(), "zstd", asbytes=True) for lot in values.view(np.uint8).reshape(-1, 8).T)
+
+
+def unpacked(data: pa.ChunkedArray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The integers that each value of ``data`` packs, ``sizes`` of them."""
+    lots = (pa.decompress(d.as_buffer(), 8 * int(n), "zstd") for d, n in zip(data, sizes))
+    return [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in lots]
+
+
 def ngrams(words: pa.ListArray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """The keys of a block's n-grams by length, each word's place in its text, and each text's length.
 
@@ -52,38 +63,42 @@ def ngrams(words: pa.ListArray, order: int) -> tuple[list[np.ndarray], np.ndarra
 
 
 def block_counts(ranges: int, order: int, block: pa.Table) -> pa.Table:
-    """(range, block, keys, counts): a block's distinct n-grams in order of their keys, cut at the hash ranges."""
+    """(range, block, size, keys, counts): a block's distinct n-grams in order of their keys, cut at the hash ranges.
+
+    Each key is sent as its distance from the one before, which is shorter.
+    """
     found, places, _ = ngrams(block["words"].combine_chunks(), order)
     keys, counts = np.unique(np.concatenate(found), return_counts=True)
     counts[0] = len(places)
     edges = np.searchsorted(keys, np.arange(ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges))
-    edges = np.append(edges, len(keys)).astype(np.int32)
-    held = np.flatnonzero(np.diff(edges))
-    offsets = pa.array(np.append(edges[held], len(keys)).astype(np.int32))
+    cells = [(i, cell, counts[start : start + len(cell)]) for i, (start, cell) in enumerate(zip(edges, np.split(keys, edges[1:]))) if len(cell)]
     columns = [
-        pa.array(held, pa.int64()),
-        pa.array(np.full(len(held), block["block"][0].as_py()), pa.int64()),
-        pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64))),
-        pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
+        pa.array([i for i, _, _ in cells], pa.int64()),
+        pa.array([block["block"][0].as_py()] * len(cells), pa.int64()),
+        pa.array([len(cell) for _, cell, _ in cells], pa.int64()),
+        pa.array([packed(np.diff(cell, prepend=np.uint64(0))) for _, cell, _ in cells], pa.binary()),
+        pa.array([packed(times) for _, _, times in cells], pa.binary()),
     ]
-    return pa.table(columns, ["range", "block", "keys", "counts"])
+    return pa.table(columns, ["range", "block", "size", "keys", "counts"])
 
 
 def corpus_counts(sent: pa.Table) -> pa.Table:
-    """(range, block, totals): what all blocks together counted of each n-gram that a block sent."""
-    keys, counts = (sent[name].combine_chunks() for name in ("keys", "counts"))
-    _, place = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+    """(range, block, size, totals): what all blocks together counted of each n-gram that a block sent."""
+    sizes = sent["size"].to_numpy()
+    keys = np.concatenate([np.cumsum(steps, dtype=np.uint64) for steps in unpacked(sent["keys"], sizes)])
+    _, place = np.unique(keys, return_inverse=True)
     # sums of integers below 2**53 are exact as floats
-    totals = np.bincount(place, counts.flatten().to_numpy())[place].astype(np.int64)
-    offsets = np.append(0, np.cumsum(np.diff(keys.offsets.to_numpy()))).astype(np.int32)
-    return pa.table([sent["range"], sent["block"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(totals))], ["range", "block", "totals"])
+    totals = np.bincount(place, np.concatenate(unpacked(sent["counts"], sizes)))[place].astype(np.int64)
+    parts = pa.array([packed(part) for part in np.split(totals, np.cumsum(sizes)[:-1])], pa.binary())
+    return pa.table([sent["range"], sent["block"], sent["size"], parts], ["range", "block", "size", "totals"])
 
 
 def block_scores(order: int, block: pa.Table, counted: pa.Table) -> pa.Table:
     """(doc_id, n_words, score) of a block's documents, from the totals of its n-grams."""
     found, places, lengths = ngrams(block["words"].combine_chunks(), order)
     _, which = np.unique(np.concatenate(found), return_inverse=True)
-    times = counted.sort_by("range")["totals"].combine_chunks().flatten().to_numpy()[which]
+    counted = counted.sort_by("range")
+    times = np.concatenate(unpacked(counted["totals"], counted["size"].to_numpy())).view(np.int64)[which]
     total, before, *longer = np.split(times, np.cumsum([len(keys) for keys in found])[:-1])
     chances = before / max(total[0], 1)
     for n, known in enumerate(longer, 1):
@@ -110,8 +125,8 @@ def language_scores(docs: DataFrame, block_bytes: int = BLOCK_BYTES, order: int
     # words are hashed after the shuffle, which moves the texts once for both uses
     words = F.transform(F.array_remove(F.split(F.lower("text"), SPACE), ""), lambda w: F.xxhash64(w))
     block = dealt.select("block", "doc_id", words.alias("words")).groupBy("block")
-    sent = block.applyInArrow(lambda part: block_counts(blocks, order, part), "range long, block long, keys array<long>, counts array<long>")
-    counted = sent.groupBy("range").applyInArrow(corpus_counts, "range long, block long, totals array<long>")
+    sent = block.applyInArrow(lambda part: block_counts(blocks, order, part), "range long, block long, size long, keys binary, counts binary")
+    counted = sent.groupBy("range").applyInArrow(corpus_counts, "range long, block long, size long, totals binary")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return block.cogroup(counted.groupBy("block")).applyInArrow(partial(block_scores, order), f"doc_id {id_type}, n_words long, score double")
 
