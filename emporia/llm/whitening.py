@@ -3,12 +3,14 @@
 Vectors are rounded down to whole multiples of 1/256, so counts and sums are exact.  The
 decomposition is fitted on the distinct vectors, in three steps:
 
-1. Every partition keeps the eigenvalues and eigenvectors of its own scatter and takes in one vector
-   at a time.  A vector, centred on the mean so far, changes the scatter by a matrix of rank one; the
-   new eigenvalues are the roots of a secular equation between the old ones.  Directions that the
-   vector does not touch, and equal eigenvalues, are deflated first.
-2. The partitions' results are combined in a tree.  One scatter joins another as a series of
-   rank-one updates: its eigenvectors, and the distance between the two means.
+1. Every partition keeps the eigenvalues and eigenvectors of its own scatter and takes in vectors in
+   blocks.  A block is centred and reduced, by an orthogonal transformation, to no more vectors than
+   they have entries, with the same scatter.  Each of these, and the distance between the block's mean
+   and the mean so far, changes the scatter by a matrix of rank one; the new eigenvalues are the roots
+   of a secular equation between the old ones.  Directions that an update does not touch, and equal
+   eigenvalues, are deflated first.
+2. The partitions' results are combined in a tree.  One scatter joins another as a series of rank-one
+   updates too: its scaled eigenvectors, and the distance between the two means.
 3. The eigenvectors found span the whole space up to rounding errors.  One more pass takes the
    covariance within that basis, and the eigenvectors of this nearly diagonal matrix turn the basis
    into the final components (Rayleigh-Ritz).
@@ -18,7 +20,7 @@ Only matrices of the embedding's width leave the partitions, never vectors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,6 +35,8 @@ from emporia.lineage import stage
 #: Steps into which a unit is cut.
 STEPS = 256
 COMPONENTS = 4
+#: Vectors taken in at a time, for each of their entries.
+BLOCK = 32
 #: Spectra that one task combines.
 FAN_IN = 8
 EPS = np.finfo(float).eps
@@ -70,11 +74,10 @@ def secular_roots(d: np.ndarray, z2: np.ndarray) -> tuple[np.ndarray, np.ndarray
         root = np.sqrt(np.maximum(a * a - 4 * b * c, 0))
         with np.errstate(divide="ignore", invalid="ignore"):
             new = at + np.where(a <= 0, (a - root) / (2 * c), 2 * b / (a + root))
-        new = np.where((new >= low) & (new <= high), new, (low + high) / 2)
-        # each step doubles the digits, so the last one was exact
-        done = np.abs(new - at) <= 1e-8 * np.abs(new)
-        at = new
-        if done.all():
+        # each step doubles the digits, so a root that hardly moves is exact afterwards
+        settled = np.abs(new - at) <= 1e-8 * np.abs(at)
+        at = np.where(settled | (new > low) & (new < high), new, (low + high) / 2)
+        if settled.all():
             break
     return origin + at, gaps - at[:, None]
 
@@ -87,19 +90,22 @@ class Spectrum:
         self.values = np.zeros(0) if values is None else values
         self.vectors = np.zeros((len(sums), 0)) if vectors is None else vectors
 
-    def add(self, x: np.ndarray) -> None:
-        """Take in one vector."""
-        if self.n:
-            self.update((x - self.sums / self.n) * np.sqrt(self.n / (self.n + 1)))
-        self.sums, self.n = self.sums + x, self.n + 1
+    def take_in(self, n: int, sums: np.ndarray, rows: np.ndarray) -> None:
+        """Add n vectors, given their sums and any rows with the same scatter about zero as theirs about their mean."""
+        if self.n and n:
+            self.update((sums / n - self.sums / self.n) * np.sqrt(self.n * (n / (self.n + n))))
+        for row in rows:
+            self.update(row)
+        self.sums, self.n = self.sums + sums, self.n + n
+
+    def add(self, block: np.ndarray) -> None:
+        """Take in some vectors, one a row."""
+        sums = block.sum(0)
+        self.take_in(len(block), sums, np.linalg.qr(block - sums / len(block), "r"))
 
     def join(self, other: Spectrum) -> None:
         """Take in all vectors of another spectrum."""
-        if self.n and other.n:
-            self.update((other.sums / other.n - self.sums / self.n) * np.sqrt(self.n * (other.n / (self.n + other.n))))
-        for value, vector in zip(other.values, other.vectors.T):
-            self.update(np.sqrt(max(value, 0.0)) * vector)
-        self.sums, self.n = self.sums + other.sums, self.n + other.n
+        self.take_in(other.n, other.sums, (other.vectors * np.sqrt(np.maximum(other.values, 0))).T)
 
     def update(self, v: np.ndarray) -> None:
         """The decomposition of the scatter plus v v'."""
@@ -111,7 +117,7 @@ class Spectrum:
             if size > 1e-10 * np.linalg.norm(v):
                 self.vectors = np.column_stack([self.vectors, rest / size])
                 self.values, z = np.append(self.values, 0.0), np.append(z, size)
-        if not len(z):
+        if not z.any():
             return
         order = np.argsort(self.values, kind="stable")
         d, z, vectors = self.values[order], z[order], self.vectors[:, order]
@@ -123,8 +129,7 @@ class Spectrum:
                 c, s = z[i + 1] / length, z[i] / length
                 vectors[:, [i, i + 1]] = vectors[:, [i, i + 1]] @ np.array([[c, s], [-s, c]])
                 z[i], z[i + 1] = 0.0, length
-        touched = np.flatnonzero(z * z > least * EPS)
-        touched = touched[np.append(np.diff(d[touched]) > 0, True)] if len(touched) else touched
+        touched = np.flatnonzero(np.abs(z) * np.linalg.norm(z) > least)
         if len(touched):
             poles = d[touched]
             roots, gaps = secular_roots(poles, z[touched] ** 2)
@@ -157,19 +162,23 @@ def _decompose(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     """From (part, x) to one spectrum of all vectors of the task."""
     spectrum, part = Spectrum(np.zeros(width, np.int64)), 0
     for batch in batches:
-        for x in matrix(batch.column(1), width):
-            spectrum.add(x)
+        vectors = matrix(batch.column(1), width)
+        for at in range(0, len(vectors), BLOCK * width):
+            spectrum.add(vectors[at : at + BLOCK * width])
         part = batch.column(0)[0].as_py() if batch.num_rows else part
     yield _spectra([spectrum.row(part)] if spectrum.n else [])
 
 
-def _combine(width: int, table: pa.Table) -> pa.Table:
-    """One spectrum from all that share a part."""
-    whole = Spectrum(np.zeros(width, np.int64))
-    for row in table.sort_by("n").to_pylist()[::-1]:
-        values = np.array(row["values"])
-        whole.join(Spectrum(np.array(row["sums"]), row["n"], values, np.array(row["vectors"]).reshape(width, len(values))))
-    return pa.Table.from_batches([_spectra([whole.row(table["part"][0].as_py())])])
+def _combiner(width: int) -> Callable[[pa.Table], pa.Table]:
+    def combine(table: pa.Table) -> pa.Table:
+        """One spectrum from all that share a part."""
+        whole = Spectrum(np.zeros(width, np.int64))
+        for row in table.to_pylist():
+            values = np.array(row["values"])
+            whole.join(Spectrum(np.array(row["sums"]), row["n"], values, np.array(row["vectors"]).reshape(width, len(values))))
+        return pa.Table.from_batches([_spectra([whole.row(table["part"][0].as_py())])])
+
+    return combine
 
 
 def _products(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +226,7 @@ def fit(vectors: DataFrame, width: int, components: int = COMPONENTS) -> Whiteni
     while spectra.count() > 1:
         # neighbours meet, so each round leaves a fraction of the spectra
         grouped = spectra.withColumn("part", F.floor(F.col("part") / FAN_IN))
-        spectra = stage(grouped.groupBy("part").applyInArrow(partial(_combine, width), SPECTRUM), "spectra")
+        spectra = stage(grouped.groupBy("part").applyInArrow(_combiner(width), SPECTRUM), "spectra")
     whole = spectra.first()
     if whole is None or not whole["values"]:
         return None
@@ -257,15 +266,16 @@ def whiten(rows: DataFrame, id_column: str = "vec_id", vector: str = "embedding"
     on, and ``deviation`` is the squared distance from their mean times n squared, in whole steps.
 
     Vectors that are null, or hold null or non-finite entries, have no rows, nor have vectors whose
-    length differs from that of most.  Repeated rows and rows without an id are whitened like others
+    length differs from that of most distinct ones.  Repeated rows and rows without an id are whitened like others
     but fitted on once.  Components without spread are left out, so equal vectors alone give no rows.
     """
     spark = rows.sparkSession
     points = rows.select(F.col(id_column).alias("id"), steps_of(vector).alias("x")).where("x IS NOT NULL")
-    common = points.groupBy(F.size("x").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    vectors = stage(points.select("x").distinct(), "vectors")
+    common = vectors.groupBy(F.size("x").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
     width = common.width if common else 0
-    points = points.where(F.size("x") == width)
-    fitted = fit(stage(points.select("x").distinct(), "vectors"), width, components) if width else None
+    points, vectors = (frame.where(F.size("x") == width) for frame in (points, vectors))
+    fitted = fit(vectors, width, components) if width else None
     kind = rows.schema[id_column].dataType.simpleString()
     if fitted is None:
         made = spark.createDataFrame([], f"id {kind}, component int, deviation long, whitened double, explained double")

@@ -15,8 +15,9 @@ def scatter(x):
     return centred.T @ centred
 
 
+@pytest.mark.parametrize("block", [1, 5, 200])
 @pytest.mark.parametrize("kind", ["spread", "few", "copies", "flat", "grid"])
-def test_updates_and_joins_keep_the_scatter(kind):
+def test_updates_and_joins_keep_the_scatter(kind, block):
     draw = np.random.default_rng(7)
     x = np.floor(draw.normal(size=(120, 6)) * 40).astype(np.int64)
     if kind == "few":
@@ -29,8 +30,8 @@ def test_updates_and_joins_keep_the_scatter(kind):
     if kind == "grid":  # equal eigenvalues
         x = np.array([s * 8 * np.eye(6, dtype=np.int64)[i] for i in range(6) for s in (1, -1)])
     one, other = (Spectrum(np.zeros(6, np.int64)) for _ in range(2))
-    for i, v in enumerate(x):
-        (one if i < len(x) // 3 else other).add(v)
+    for at in range(0, len(x), block):
+        (one if at < len(x) // 3 else other).add(x[at : at + block])
     one.join(other)
     made = one.vectors * one.values @ one.vectors.T
     assert one.n == len(x) and (one.sums == x.sum(0)).all()
