@@ -32,20 +32,32 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LOOKAHEAD = 3
 LONE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 VOCABULARY = "byte_bpe_50k.tiktoken"
-#: Pieces, words and neighbour pairs that a worker remembers, each.
-REMEMBERED = 400_000
+#: Entries after which a memory puts its old ones aside; it holds twice as many at most.
+REMEMBERED = 150_000
+#: Longer strings are made anew each time, so the memory is bounded in bytes too.
+LONGEST_REMEMBERED = 48
 
 
 class Remembered(dict):
-    """What a function makes of a string, made when first asked for; a full memory starts afresh."""
+    """What a function makes of a key, made when first asked for.
 
-    def __init__(self, make: Callable[[str], bytes]):
-        self.make = make
+    A full memory puts its entries aside.  Those asked for again come back, the others go when it is
+    next full, so common entries stay.
+    """
 
-    def __missing__(self, text: str) -> bytes:
+    def __init__(self, make: Callable):
+        self.make, self.aside = make, {}
+
+    def __missing__(self, key):
+        made = self.aside.get(key)
+        if made is None:
+            made = self.make(key)
+            if isinstance(key, str) and len(key) > LONGEST_REMEMBERED:
+                return made
         if len(self) >= REMEMBERED:
+            self.aside = dict(self)
             self.clear()
-        made = self[text] = self.make(text)
+        self[key] = made
         return made
 
 
@@ -63,6 +75,7 @@ class PrefixCoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
+        self.size = max(ranks.values()) + 1
         self.longest = max(map(len, ranks))
         self.endings = ahocorasick.Automaton()  # finds the tokens that end at each byte; bytes stand as Latin-1 characters
         for token, rank in ranks.items():
@@ -70,7 +83,7 @@ class PrefixCoder:
         self.endings.make_automaton()
         self.pattern = regex.compile(pattern)
         self.split = self.pattern.findall
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits = Remembered(self.fit)
         self.pieces = Remembered(lambda piece: packed(self.encode_piece(piece.encode())))
         self.words = Remembered(lambda word: self.join_pieces(" " + word))
 
@@ -84,13 +97,15 @@ class PrefixCoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[p] for p in parts]
 
-    def fit(self, last: int, token: int) -> bool:
-        """Whether two tokens stay as they are when they stand side by side; last -1 is the start."""
-        if len(self.fits) >= REMEMBERED:
-            self.fits.clear()
-        pair = [token] if last < 0 else [last, token]
-        self.fits[last, token] = stay = self.merged(b"".join(self.bytes_of[i] for i in pair)) == pair
-        return stay
+    def fit(self, pair: int) -> bool:
+        """Whether two tokens stay as they are when they stand side by side.
+
+        The pair is one number: the second token, plus ``size`` times one more than the first; 0 there is
+        the start.
+        """
+        last, token = divmod(pair, self.size)
+        tokens = [last - 1, token] if last else [token]
+        return self.merged(b"".join(self.bytes_of[i] for i in tokens)) == tokens
 
     def last_tokens(self, piece: bytes, known: list[int] | None = None) -> list[int]:
         """For each prefix of a piece, the last token of its encoding, after a leading -1.
@@ -99,12 +114,11 @@ class PrefixCoder:
         """
         table = list(known or [-1])
         at = len(table) - 1
-        fits = self.fits.get
-        for end, (token, size) in self.endings.iter(piece.decode("latin-1"), max(0, at + 1 - self.longest)):
+        fits, size = self.fits, self.size
+        for end, (token, width) in self.endings.iter(piece.decode("latin-1"), max(0, at + 1 - self.longest)):
             if end == at:
-                last = table[end + 1 - size]
-                fit = fits((last, token))
-                if fit or fit is None and self.fit(last, token):
+                last = table[end + 1 - width]
+                if fits[(last + 1) * size + token]:
                     table.append(token)
                     at += 1
         if at < len(piece):

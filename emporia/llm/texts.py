@@ -19,6 +19,7 @@ ARROW_TYPES = {
     "array<long>": pa.list_(pa.int64()),
     "array<int>": pa.list_(pa.int32()),
     "array<string>": pa.list_(pa.string()),
+    "array<binary>": pa.list_(pa.binary()),
 }
 #: Texts handed to a function at a time, so that a task holds few of them as Python objects.
 TEXTS_AT_ONCE = 256
