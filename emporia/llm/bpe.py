@@ -33,7 +33,7 @@ LOOKAHEAD = 3
 LONE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Entries after which a memory puts its old ones aside; it holds twice as many at most.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 #: Longer strings are made anew each time, so the memory is bounded in bytes too.
 LONGEST_REMEMBERED = 48
 
