@@ -6,21 +6,36 @@ A row's identity is the whole typed row: null equals null, NaN equals NaN and -0
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits that equal rows share: two hashes from different seeds, over the values and which of them are null.
+
+    Among a trillion different rows, the chance that any two agree is below one in a hundred trillion.
+    """
+    values = [c for name in columns for c in (F.col(f"`{name}`").isNull(), F.col(f"`{name}`"))]
+    return F.struct(*(F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (1, 2)))
+
+
 def new_records(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """Distinct rows of ``incoming`` equal to no row of ``existing``, comparing all columns.
 
-    Incoming and existing rows are tagged and grouped together by the whole row: a group holds
-    new rows exactly when none of its members came from ``existing``.  Grouping treats null as
-    equal to null and normalises NaN and -0.0, copies are combined map side before the single
-    shuffle, and each side is shuffled once (a null-safe anti join after a distinct would shuffle
-    the incoming rows twice).  Both frames must have the same column names and types.
+    Existing rows may be many and wide, so they are reduced to digests before anything is shuffled:
+    16 bytes a row move, whatever the row holds, and none of the existing rows themselves.  The
+    digest treats null as equal to null, and NaN and -0.0 like grouping does.  Repeated incoming rows
+    are dropped by the same digest, in the partitions that the join has made.  Both frames must have
+    the same column names and types.
     """
     if incoming.columns != existing.columns:
         raise ValueError("incoming and existing rows must have the same columns")
-    cols = incoming.columns
-    tagged = incoming.withColumn("_seen", F.lit(False)).unionByName(existing.withColumn("_seen", F.lit(True)))
-    return tagged.groupBy(*cols).agg(F.max("_seen").alias("_seen")).where(~F.col("_seen")).select(*cols)
+    if existing.isEmpty():
+        return incoming.dropDuplicates()
+    digest = row_digest(incoming.columns)
+    known = existing.select(digest.alias("_digest")).select("_digest.*")
+    rows = incoming.select(F.struct("*").alias("_row"), digest.alias("_digest")).select("_row", "_digest.*")
+    fresh = rows.join(known, known.columns, "left_anti").dropDuplicates(known.columns)
+    return fresh.select("_row.*")

@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emporia.functions.calendar import year_month
 from emporia.operators.setops import new_records
@@ -28,7 +29,6 @@ def incremental_ingest(incoming: DataFrame, lake_path: str, spec: TableSpec) ->
     staging folder and committed only if it holds rows, so nothing is written when nothing is new.
     """
     spark = incoming.sparkSession
-    lake.finish_commits(spark, lake_path)
     existing = lake.lake_scan_or_empty(spark, lake_path, spec.nullable_schema)
     delta = new_records(incoming.select(*spec.columns), existing)
     return lake.append_staged(delta, lake_path).rows_added
@@ -119,14 +119,13 @@ def partitioned_incremental_ingest(
     spark = incoming.sparkSession
     rows = incoming.select(*spec.columns).withColumn(partition_col, derive())
     schema = rows.schema
-    lake.finish_commits(spark, lake_path)
     if lake.lake_state(spark, lake_path) == "committed":
         touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
         values = [v for v in touched if v is not None]
         cond = F.col(partition_col).isin(values) if values else F.lit(False)
         if len(values) < len(touched):
             cond = cond | F.col(partition_col).isNull()
-        existing = spark.read.schema(schema).parquet(lake_path).where(cond)
+        existing = lake.lake_scan(spark, lake_path, schema).where(cond)
     else:
         existing = lake.empty_frame(spark, schema)
     # few files per partition; adaptive execution splits large partitions
@@ -152,16 +151,17 @@ def compact_lake(
     A partitioned lake keeps its partition folders.  The new files are complete before they replace
     the old ones (see ``lake.replace``).  Returns (files before, files after).
     """
-    lake.finish_commits(spark, lake_path)
     if lake.lake_state(spark, lake_path) != "committed":
         raise ValueError(f"{lake_path} is not a committed lake table")
     before = len(lake.data_files(spark, lake_path))
-    lfs = lake.LakeFs(spark, lake_path)
+    lfs = lake.LakeFs(spark, lake.current(spark, lake_path))
     if target_files is None:
         size = lfs.fs.getContentSummary(lfs.root).getLength()
         target_files = max(1, -(-size // target_file_bytes))
-    rows = lake.lake_scan(spark, lake_path, spec.nullable_schema)
-    folders = [c for c in rows.columns if c not in spec.columns]
+    folders, schema = lake.partition_columns(spark, lake_path), StructType(spec.nullable_schema.fields)
+    for folder in folders:
+        schema = schema.add(folder, "string")
+    rows = lake.lake_scan(spark, lake_path, schema)
     lake.replace(spark, lake.stage(rows.repartition(target_files, *folders), lake_path, folders), lake_path)
     return before, len(lake.data_files(spark, lake_path))
 
@@ -192,14 +192,10 @@ def write_upserted(spark: SparkSession, merged: DataFrame, table_path: str) -> i
 
     A merge that changes no row leaves the table's files as they are.
     """
-    lake.finish_commits(spark, table_path)
     staging = lake.stage(merged, table_path)
     rows = lake.staged_rows(spark, staging)
-    if not lake.LakeFs(spark, table_path).exists():
-        lake.commit(spark, staging, table_path)
-        return rows
-    new, old = (lake.lake_scan(spark, path, merged.schema) for path in (staging, table_path))
-    if rows == old.count() and new.exceptAll(old).isEmpty():
+    new, old = (lake.lake_scan_or_empty(spark, path, merged.schema) for path in (staging, table_path))
+    if lake.has_data(spark, table_path) and rows == old.count() and new.exceptAll(old).isEmpty():
         lake.discard(spark, staging)
     else:
         lake.replace(spark, staging, table_path)

@@ -1,22 +1,27 @@
-"""The Parquet lake: one append-only folder per table, committed with a ``_SUCCESS`` marker.
+"""The Parquet lake: one append-only folder per table, in which every commit becomes visible in one step.
 
-A lake folder is in one of three states:
+A table's folder holds versions, and a version holds loads::
+
+    sellers/lake_version=0/_SUCCESS
+    sellers/lake_version=0/lake_load=<id>/part-*.parquet
+
+Readers take the newest version.  Spark first writes every load into an invisible staging folder on
+the lake's own file system.  An append is one rename of that folder into the newest version; a
+replacement of all rows is one rename of a complete new version into the table.  So a reader sees a
+commit whole or not at all, a query that began before a replacement can finish on the old files, and
+a job stopped at any point leaves nothing but staging files.  Removing old versions is left to the
+owner's retention policy.  Each table has one writer at a time.
+
+A folder that Spark wrote directly, without versions, is read as it is, and copied into a first
+version by the first append to it.  A table is in one of three states:
 
 * absent, or present without visible data files: it holds no rows;
 * committed: a ``_SUCCESS`` marker is present and the visible files are its rows;
 * broken: visible data files but no marker - a write that never committed.  Reading it as empty
   would let the next load append everything again, so it is an error.
 
-Files and folders whose names start with ``_`` or ``.`` are invisible to Spark's readers.  Spark
-first writes every append into an invisible staging folder on the lake's own file system, so a job
-stopped while writing leaves nothing in the lake.  To commit, the whole staged folder is renamed in
-one step to ``_append-<table>`` beside the lake, which decides the commit; its files are then moved
-in.  A replacement of all rows becomes ``_next-<table>`` the same way before the folders are
-swapped.  A writer stopped after that step has decided but not finished: the next writer completes
-the commit first (``finish_commits``), and a reader that finds the table missing meanwhile gets an
-error, never an empty table.  Each table has one writer at a time.
-
-The marker is sought on the file system of the table's own URI, not the default one.
+Files and folders whose names start with ``_`` or ``.`` are invisible to Spark's readers.  The marker
+is sought on the file system of the table's own URI, not the default one.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 MARKER = "_SUCCESS"
+VERSION, LOAD = "lake_version=", "lake_load="
 
 
 class UncommittedLakeError(RuntimeError):
@@ -73,23 +79,32 @@ def _has_visible_data(lfs: LakeFs) -> bool:
     return False
 
 
+def current(spark: SparkSession, path: str) -> str:
+    """The folder of the table's newest version; the table's own folder if it has none."""
+    lfs = LakeFs(spark, path)
+    names = [st.getPath().getName() for st in lfs.fs.listStatus(lfs.root)] if lfs.exists() else []
+    versions = [int(name.removeprefix(VERSION)) for name in names if name.startswith(VERSION)]
+    return f"{path.rstrip('/')}/{VERSION}{max(versions)}" if versions else path.rstrip("/")
+
+
 def lake_state(spark: SparkSession, path: str) -> str:
     """``'absent'``, ``'empty'`` or ``'committed'``; raises ``UncommittedLakeError`` for a broken folder."""
-    lfs = LakeFs(spark, path)
+    lfs = LakeFs(spark, current(spark, path))
     if not lfs.exists():
-        if LakeFs(spark, _beside(path, "next")).exists():
-            raise UncommittedLakeError(f"a replacement of {path} was stopped; the next write to it finishes the commit")
         return "absent"
     if lfs.exists(lfs.p(MARKER)):
         return "committed"
     if _has_visible_data(lfs):
-        raise UncommittedLakeError(f"{path} holds data files but no {MARKER} marker")
+        raise UncommittedLakeError(f"{lfs.path} holds data files but no {MARKER} marker")
     return "empty"
 
 
 def lake_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows of a lake folder read with the declared schema; columns absent from a file read as null."""
-    return spark.read.schema(schema).parquet(path)
+    """All rows of a lake table read with the declared schema; columns absent from a file read as null.
+
+    The schema may name columns that the table is partitioned by; filters on them skip files.
+    """
+    return spark.read.schema(schema).parquet(current(spark, path)).select(*schema.names)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -105,12 +120,14 @@ def lake_scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> Da
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Visible data files under a lake folder (recursively), as relative paths."""
-    lfs = LakeFs(spark, path)
+    """The data files of the table's newest version, as paths relative to the table's folder."""
+    folder = current(spark, path)
+    lfs = LakeFs(spark, folder)
     if not lfs.exists():
         return []
     out: list[str] = []
-    stack = [("", lfs.root)]
+    inner = folder.removeprefix(path.rstrip("/")).lstrip("/")
+    stack = [(f"{inner}/" if inner else "", lfs.root)]
     while stack:
         prefix, folder = stack.pop()
         for st in lfs.fs.listStatus(folder):
@@ -125,18 +142,20 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def _beside(path: str, tag: str) -> str:
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/_{tag}-{name}"
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that folders of the table's newest version are named for."""
+    folders = [part for file in data_files(spark, path)[:1] for part in file.split("/")[:-1]]
+    return [part.partition("=")[0] for part in folders if not part.startswith((VERSION, LOAD))]
 
 
-def _staging_path(path: str, tag: str) -> str:
-    return f"{_beside(path, tag)}-{uuid.uuid4().hex}"
+def _staging_path(path: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet into a fresh invisible folder beside the lake folder; return its path."""
-    staging = _staging_path(path, "staging")
+    staging = _staging_path(path)
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -171,38 +190,28 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def commit(spark: SparkSession, staging: str, path: str) -> int:
-    """Add staged files to the lake folder; returns how many.  The first rename decides the commit."""
-    files = len(data_files(spark, staging))
-    if LakeFs(spark, path).exists():
-        _rename(spark, staging, _beside(path, "append"))
-        finish_commits(spark, path)
+    """Add staged files to the table in one step; returns how many."""
+    files, folder = len(data_files(spark, staging)), current(spark, path)
+    if folder == path.rstrip("/"):
+        replace(spark, staging, path)
     else:
-        _rename(spark, staging, path)
+        _rename(spark, staging, f"{folder}/{LOAD}{uuid.uuid4().hex}")
     return files
 
 
 def replace(spark: SparkSession, staging: str, path: str) -> None:
-    """Put staged files in place of all files of the lake folder.
-
-    The old files stay in a hidden ``_retired-*`` folder beside it; removing that is left to the
-    owner's retention policy.
-    """
-    _rename(spark, staging, _beside(path, "next"))
-    finish_commits(spark, path)
+    """Put staged files in place of all the table's files in one step; the old version stays on disk, unread."""
+    folder, whole = current(spark, path), LakeFs(spark, _staging_path(path))
+    newest = int(folder.rpartition(VERSION)[2]) if folder != path.rstrip("/") else -1
+    _rename(spark, staging, f"{whole.path}/{LOAD}{uuid.uuid4().hex}")
+    whole.fs.create(whole.p(MARKER), True).close()
+    _rename(spark, whole.path, f"{path.rstrip('/')}/{VERSION}{newest + 1}")
 
 
-def finish_commits(spark: SparkSession, path: str) -> None:
-    """Complete a decided commit that a stopped writer left unfinished; every write calls this first."""
-    lake, new, more = (LakeFs(spark, p) for p in (path, _beside(path, "next"), _beside(path, "append")))
-    if new.exists():
-        if lake.exists():
-            _rename(spark, path, _staging_path(path, "retired"))
-        _rename(spark, new.path, path)
-    if more.exists():
-        for file in data_files(spark, more.path):
-            _rename(spark, f"{more.path}/{file}", f"{path.rstrip('/')}/{file}")
-        lake.fs.create(lake.p(MARKER), True).close()
-        discard(spark, more.path)
+def adopt(spark: SparkSession, path: str, partition_by: list[str] | None = None) -> None:
+    """Copy the rows of a committed table without versions into its first one."""
+    if current(spark, path) == path.rstrip("/") and lake_state(spark, path) == "committed":
+        replace(spark, stage(spark.read.option("mergeSchema", True).parquet(path), path, partition_by), path)
 
 
 @dataclass
@@ -218,12 +227,12 @@ def append_staged(df: DataFrame, path: str, partition_by: list[str] | None = Non
     committed or discarded.
     """
     spark = df.sparkSession
-    finish_commits(spark, path)
     staging = stage(df, path, partition_by)
     rows = staged_rows(spark, staging, None if partition_by else df.schema)
     if rows == 0:
         discard(spark, staging)
         return AppendResult(0, 0)
+    adopt(spark, path, partition_by)
     files = commit(spark, staging, path)
     return AppendResult(rows, files)
 
@@ -234,7 +243,6 @@ def append_if_nonempty(df: DataFrame, path: str, partition_by: list[str] | None
     Emptiness is checked first (a one-row probe), so an empty input creates no file, not even a
     staging one.  Existing files are never overwritten.
     """
-    finish_commits(df.sparkSession, path)
     if df.isEmpty():
         return AppendResult(0, 0)
     return append_staged(df, path, partition_by)

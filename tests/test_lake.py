@@ -178,10 +178,10 @@ def test_partitioned_ingest_reads_only_touched_partitions(spark, workdir):
     assert ingest.partitioned_incremental_ingest(b1, path, spec) == 2
     assert ingest.partitioned_incremental_ingest(b2, path, spec) == 1
     assert ingest.partitioned_incremental_ingest(b2, path, spec) == 0
-    parts = sorted(os.listdir(path))
+    parts = {part for file in lake.data_files(spark, path) for part in file.split("/")}
     assert "purchase_month=2023-01" in parts and "purchase_month=2023-02" in parts
     assert any("__HIVE_DEFAULT_PARTITION__" in p for p in parts)
-    scan = spark.read.parquet(path).where(F.col("purchase_month") == "2023-02")
+    scan = lake.lake_scan(spark, path, spec.nullable_schema.add("purchase_month", "string")).where(F.col("purchase_month") == "2023-02")
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2023-02" in plan
 
@@ -253,47 +253,86 @@ def _keys(spark, path):
     return sorted(r["k"] for r in lake.lake_scan_or_empty(spark, path, KV.nullable_schema).collect())
 
 
-def _stop_at(monkeypatch, call):
-    """Make the given rename of a commit fail, as if the job had died there."""
+def _watch_renames(monkeypatch, see, stop_at=None):
+    """Call ``see`` around each rename of a commit; make one of them fail, as if the job had died there."""
     rename, calls = lake._rename, []
 
-    def stopping(*args):
+    def watched(*args):
         calls.append(args)
-        if len(calls) == call:
+        see()
+        if len(calls) == stop_at:
             raise KeyboardInterrupt
-        return rename(*args)
+        rename(*args)
+        see()
 
-    monkeypatch.setattr(lake, "_rename", stopping)
+    monkeypatch.setattr(lake, "_rename", watched)
+    return calls
 
 
-@pytest.mark.parametrize("call", [1, 2, 3])
-def test_append_stopped_at_any_step_is_all_or_nothing_after_the_next_load(spark, workdir, monkeypatch, call):
-    path = os.path.join(workdir, "kv")
-    lake.append_staged(_kv(spark, "a"), path)
+def test_readers_see_an_append_whole_or_not_at_all(spark, workdir, monkeypatch):
+    path, seen = os.path.join(workdir, "kv"), []
     with monkeypatch.context() as m:
-        _stop_at(m, call)
-        with pytest.raises(KeyboardInterrupt):
-            lake.append_staged(_kv(spark, "b", "c", "d").repartition(3), path)
-    ingest.incremental_ingest(_kv(spark, "b", "c", "d", "e"), path, KV)
-    assert _keys(spark, path) == ["a", "b", "c", "d", "e"]
+        _watch_renames(m, lambda: seen.append(_keys(spark, path)))
+        lake.append_staged(_kv(spark, "a", "b").repartition(2), path)
+        lake.append_staged(_kv(spark, "c", "d", "e").repartition(3), path)
+    assert [x for i, x in enumerate(seen) if i == 0 or x != seen[i - 1]] == [[], ["a", "b"], ["a", "b", "c", "d", "e"]]
 
 
-@pytest.mark.parametrize("call", [1, 2, 3])
-def test_compaction_stopped_at_any_step_loses_nothing(spark, workdir, monkeypatch, call):
+@pytest.mark.parametrize("first", [True, False])
+def test_an_append_stopped_at_any_step_leaves_the_table_as_it_was(spark, workdir, monkeypatch, first):
     path = os.path.join(workdir, "kv")
+    before = [] if first else ["a"]
+    if not first:
+        lake.append_staged(_kv(spark, "a"), path)
+    for step in (1, 2) if first else (1,):
+        with monkeypatch.context() as m:
+            _watch_renames(m, lambda: None, step)
+            with pytest.raises(KeyboardInterrupt):
+                lake.append_staged(_kv(spark, "b", "c", "d").repartition(3), path)
+        assert _keys(spark, path) == before
+    ingest.incremental_ingest(_kv(spark, "b", "c", "d", "e"), path, KV)
+    assert _keys(spark, path) == [*before, "b", "c", "d", "e"]
+
+
+@pytest.mark.parametrize("stop", [1, 2, None])
+def test_readers_see_old_or_new_files_during_compaction(spark, workdir, monkeypatch, stop):
+    path, seen = os.path.join(workdir, "kv"), []
     for k in "abc":
         lake.append_staged(_kv(spark, k), path)
+    old, files = lake.lake_scan(spark, path, KV.nullable_schema), len(lake.data_files(spark, path))
     with monkeypatch.context() as m:
-        _stop_at(m, call)
-        with pytest.raises(KeyboardInterrupt):
+        _watch_renames(m, lambda: seen.append((_keys(spark, path), len(lake.data_files(spark, path)))), stop)
+        if stop:
+            with pytest.raises(KeyboardInterrupt):
+                ingest.compact_lake(spark, path, KV, target_files=1)
+        else:
             ingest.compact_lake(spark, path, KV, target_files=1)
-    if call == 3:
-        with pytest.raises(lake.UncommittedLakeError):
-            _keys(spark, path)
+    assert all(keys == ["a", "b", "c"] for keys, _ in seen) and seen[-1][1] == (files if stop else 1)
+    # a reader that began before the switch can finish
+    assert old.count() == 3
     ingest.incremental_ingest(_kv(spark, "a", "d"), path, KV)
     assert _keys(spark, path) == ["a", "b", "c", "d"]
 
 
+def test_a_table_written_by_spark_alone_is_read_and_extended(spark, workdir):
+    path = os.path.join(workdir, "kv")
+    _kv(spark, "a", "b").write.parquet(path)
+    assert _keys(spark, path) == ["a", "b"]
+    assert ingest.incremental_ingest(_kv(spark, "b", "c"), path, KV) == 1
+    assert _keys(spark, path) == ["a", "b", "c"]
+
+
+def test_a_replay_moves_no_lake_rows(spark):
+    wide = [(f"{i}-" + "x" * 200, float(i)) for i in range(50)]
+    rows = spark.createDataFrame(wide, KV.schema)
+    # made-up rows whose values sit in different columns, or differ only in which is null
+    pairs = spark.createDataFrame([("a", None), (None, "a"), (None, None), ("", None)], "k string, v string")
+    assert new_records(rows, rows).count() == 0
+    assert sorted(map(str, new_records(pairs, pairs.limit(1)).collect())) == sorted(map(str, pairs.collect()[1:]))
+    plan = new_records(rows, rows.repartition(3))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and plan.rindex("xxhash64") > plan.index("LeftAnti")
+
+
 def test_compacted_partitioned_lake_keeps_all_rows_after_the_next_load(spark, workdir):
     path = os.path.join(workdir, "kv")
     load = lambda *keys: ingest.partitioned_incremental_ingest(_kv(spark, *keys), path, KV, "first", lambda: F.substring("k", 1, 1))
