@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import uuid
 
 import pytest
@@ -14,6 +15,7 @@ from emporia.plans.status import current_state, status_changes
 from emporia.sources.jdbc import jdbc_export, jdbc_read
 from emporia.sources.snapshot import lake_rows, read_extract
 from emporia.specs import SOURCE_TABLES
+from emporia.streaming import change_log
 from emporia.streaming import status_stream as ss
 from tests.frames import data_dir
 
@@ -103,25 +105,28 @@ def test_streams_apply_lateness_row_by_row_and_survive_a_restart(spark, workdir)
         os.utime(os.path.join(source, f"chunk-{i:03d}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
 
     def on_epoch(ctx):
-        ss.status_changes_upsert(ctx)
         ss.current_status_upsert(ctx)
         ss.window_counts_epoch(ctx)
         ss.stalled_alerts_upsert(ctx)
 
+    def run():
+        ss.run(spark, paths, on_epoch).awaitTermination()
+        change_log.follow_changes(spark, paths, files_per_trigger=1).awaitTermination()
+
     feed(0)
     feed(1)
-    ss.run(spark, paths, on_epoch).awaitTermination()
+    run()
     feed(2)
-    ss.run(spark, paths, on_epoch).awaitTermination()
-    ss.run(spark, paths, on_epoch).awaitTermination()
+    run()
+    run()
 
     accepted = {(r[0], r[1]): r[:4] for r in _brute_accepted(flat)}
     assert ("o2", 4) not in accepted
     want = spark.createDataFrame(list(accepted.values()), SCHEMA.rsplit(",", 1)[0])
     landed = sorted(tuple(r) for r in ss.landed_sightings(spark, paths).collect())
     assert landed == sorted(tuple(r) for r in want.collect())
-    changes = ss.read_table(spark, paths, "changes", "order_id string, batch_id bigint, old_status string, new_status string")
-    assert sorted(tuple(r) for r in changes.select("order_id", "batch_id", "old_status", "new_status").collect()) == sorted(
+    changes = change_log.status_change_log(spark, paths)
+    assert sorted(tuple(r) for r in changes.collect()) == sorted(
         tuple(r) for r in status_changes(want).collect()
     )
     current = ss.read_table(spark, paths, "current_status", "order_id string, order_status string, batch_id bigint, extracted_at timestamp")
@@ -132,3 +137,33 @@ def test_streams_apply_lateness_row_by_row_and_survive_a_restart(spark, workdir)
     assert [tuple(r) for r in alerts.select("order_id", "alert_batch_id", "status_at_alert").collect()] == [("o2", 3, "created")]
     counts = {(r[0].date(), r[2]): r[3] for r in ss.window_counts(spark, paths).collect()}
     assert sum(counts.values()) == len(accepted)
+
+
+def test_change_log_revises_open_rows_and_survives_a_stop_while_writing(spark, workdir, monkeypatch):
+    draw = random.Random(9)
+    # made-up weekly sightings; some arrive up to four weeks late, some twice, and orders come back after months
+    rows = [(f"o{o}", week, draw.choice("ABC"), _t(7 * week)) for o in range(12) for week in range(40) if draw.random() < (0.7 if o else 0.08)]
+    arrival = sorted(rows + draw.sample(rows, 20), key=lambda r: r[1] + draw.choice([0, 0, 0, 1, 3, 4]))
+    paths = ss.StreamPaths(source=os.path.join(workdir, "source"), root=os.path.join(workdir, "job"))
+    schema = SCHEMA.rsplit(",", 1)[0]
+
+    def land(epoch, part):
+        spark.createDataFrame(part, schema).write.parquet(f"{paths.landed}/epoch={epoch}")
+
+    seen = []
+    for epoch in range(6):
+        part = arrival[epoch * len(arrival) // 6 : (epoch + 1) * len(arrival) // 6]
+        newest = max((r[3] for r in seen), default=_t(0))
+        part = [r for r in part if r[3] >= newest - dt.timedelta(days=35)]
+        seen += part
+        land(epoch, part)
+        if epoch == 3:
+            with monkeypatch.context() as m:
+                m.setattr(change_log, "overwrite_partitions", lambda *a: 1 / 0)
+                with pytest.raises(Exception, match="ZeroDivisionError"):
+                    change_log.follow_changes(spark, paths).awaitTermination()
+        change_log.follow_changes(spark, paths).awaitTermination()
+        want = status_changes(spark.createDataFrame(seen, schema).dropDuplicates(["order_id", "batch_id"]))
+        assert sorted(map(tuple, change_log.status_change_log(spark, paths).collect())) == sorted(map(tuple, want.collect()))
+    final = spark.read.parquet(f"{paths.root}/changes/final=true")
+    assert final.count() == final.select("order_id", "batch_id").distinct().count() > 0
