@@ -142,6 +142,13 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def loads(spark: SparkSession, path: str) -> list[str]:
+    """The ids of the loads in the table's newest version; ``lake_load`` names them when it is in a scan's schema."""
+    lfs = LakeFs(spark, current(spark, path))
+    names = [st.getPath().getName() for st in lfs.fs.listStatus(lfs.root)] if lfs.exists() else []
+    return sorted(name.removeprefix(LOAD) for name in names if name.startswith(LOAD))
+
+
 def partition_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns that folders of the table's newest version are named for."""
     folders = [part for file in data_files(spark, path)[:1] for part in file.split("/")[:-1]]
