@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emporia.plans import marts
 from emporia.sources import lake
-from emporia.specs import SOURCE_TABLES
+from emporia.specs import SOURCE_TABLES, resolve
 
 
 
@@ -60,3 +60,18 @@ def warehouse_load(
         writer.saveAsTable(f"`{database}`.`{name}`")
         counts.append((name, spark.table(f"`{database}`.`{name}`").count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def load_for_sources(
+    spark: SparkSession, lake_root: str, warehouse_root: str, database: str, sources: list[str] | None = None
+) -> DataFrame:
+    """Overwrite the warehouse tables that the chosen source tables feed (all by default); others keep their rows.
+
+    The category lookup alone feeds none, nor do sources without a warehouse table.  Unknown names
+    fail before anything is written.  Returns ``(table_name, row_count)`` of the tables written.
+    """
+    chosen = {spec.name for spec in resolve(sources)}
+    tables = [name for name, (_, inputs, _) in WAREHOUSE_TABLES.items() if inputs[0] in chosen]
+    if not tables:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    return warehouse_load(spark, lake_root, warehouse_root, database, tables)
