@@ -33,17 +33,19 @@ def sized_records(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     return docs.select("doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), slot_of(slots=slots).alias("virtual_slot"))
 
 
-def slot_sizes(records: DataFrame) -> DataFrame:
-    """(virtual_slot, bytes, records) of the slots in use."""
-    return records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("records"))
+def slot_sizes(records: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """(virtual_slot, bytes, records) of every slot; those not in use have 0 of both."""
+    used = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("records"))
+    every = records.sparkSession.range(slots).select(F.col("id").cast("int").alias("virtual_slot"))
+    return every.join(used, "virtual_slot", "left").fillna(0)
 
 
 def assign_slots(sizes: DataFrame, shards: int = SHARDS, current: DataFrame | None = None) -> DataFrame:
     """(virtual_slot, bytes, records, shard): slots dealt largest first.
 
     A slot keeps its shard of the ``current`` map if that stays within an even share; otherwise it
-    goes to the emptiest shard.  The whole map is one row of at most as many entries as there are
-    slots, so its size does not depend on the data.
+    goes to the emptiest shard.  Empty slots are dealt in turn, so that records yet to come spread
+    too.  The whole map is one row with an entry per slot, so its size does not depend on the data.
     """
     if current is None:
         before = sizes.withColumn("before", F.lit(None).cast("int"))
@@ -57,7 +59,8 @@ def assign_slots(sizes: DataFrame, shards: int = SHARDS, current: DataFrame | No
         loads = state["loads"]
         emptiest = F.array_position(loads, F.array_min(loads)).cast("int") - 1
         stays = (slot["before"] < shards) & (F.get(loads, slot["before"]) + slot["bytes"] <= F.col("share"))
-        shard = F.when(stays, slot["before"]).otherwise(emptiest)
+        in_turn = F.when(slot["bytes"] == 0, slot["virtual_slot"] % shards)
+        shard = F.when(stays, slot["before"]).otherwise(F.coalesce(in_turn, emptiest))
         return F.struct(
             F.transform(loads, lambda load, i: load + F.when(i == shard, slot["bytes"]).otherwise(0)).alias("loads"),
             F.concat(state["chosen"], F.array(shard)).alias("chosen"),
@@ -85,11 +88,13 @@ def read_map(spark: SparkSession, folder: str, version: int | None = None) -> Da
 def place(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """The records with their ``shard`` and their ``position`` in it, from 0 without gaps.
 
-    Slots follow one another inside a shard, so only the records of one slot are ever numbered
-    together.  Records of a slot stand in the order of id, size and checksum.
+    The map may have been made from other records.  Slots follow one another inside a shard, so only
+    the records of one slot are ever numbered together.  Records of a slot stand in the order of id,
+    size and checksum.
     """
     ahead = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slot_map.select("virtual_slot", "shard", F.coalesce(F.sum("records").over(ahead), F.lit(0)).alias("offset"))
+    sizes = slot_map.select("virtual_slot", "shard").join(slot_sizes(records, slot_map.count()), "virtual_slot")
+    offsets = sizes.select("virtual_slot", "shard", F.coalesce(F.sum("records").over(ahead), F.lit(0)).alias("offset"))
     inside = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "size", "text_crc32")) - 1
     numbered = records.withColumn("inside", inside)
     return numbered.join(F.broadcast(offsets), "virtual_slot").withColumn("position", F.col("offset") + F.col("inside")).drop("offset", "inside")
