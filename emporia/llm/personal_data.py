@@ -25,11 +25,10 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
-#: Strings that a context can tell to be identifiers: five characters or more, with a digit.
-CANDIDATE = r"(?<![\p{L}0-9@._/+-])(?=[\p{L}@._/+-]*+[0-9])[\p{L}0-9][\p{L}0-9@._/+-]{3,}[\p{L}0-9]"
-#: The two words before a candidate, within a stretch of this many characters.
+#: Strings that a context can tell to be identifiers: international numbers, and five characters or more with a digit.
+CANDIDATE = r"(?<![\p{L}0-9@._/+-])(?:\+[0-9]++\x20?(?:\([0-9]++\)\x20?)?[0-9][0-9-]*[0-9]|(?=[\p{L}@._/+-]*+[0-9])[\p{L}0-9][\p{L}0-9@._/+-]{3,}[\p{L}0-9])"
+#: The two words before a candidate; of longer words, as much as fits into this many characters.
 CONTEXT, CONTEXT_CHARACTERS = r"(\S+\s+\S+)\s+$", 80
-ROUNDS = 3
 LEAST_CONFIDENCE = 0.7
 #: Standard deviations between a pattern's share and its lower bound.
 CAUTION = 3.0
@@ -71,7 +70,9 @@ def scan(docs: DataFrame) -> DataFrame:
 
     def with_pattern(span: Column) -> Column:
         before = text.substr(F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARACTERS)))
-        pattern = F.regexp_replace(F.lower(F.regexp_extract(before, CONTEXT, 1)), "[0-9]", "0")
+        words = F.regexp_extract(before, CONTEXT, 1)
+        cut = F.when((words == "") & (span["start"] > CONTEXT_CHARACTERS), F.trim(before)).otherwise(words)
+        pattern = F.regexp_replace(F.lower(cut), "[0-9]", "0")
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), span["text"].alias("text"), pattern.alias("pattern"))
 
     found = base_spans(text) | {"candidates": F.transform(find(text, CANDIDATE), with_pattern)}
@@ -84,20 +85,26 @@ def lower_bound(known: str, n: str) -> Column:
     return (share + z2 / 2 - F.sqrt(share * (1 - share) * z2 + z2**2 / 4)) / (1 + z2)
 
 
-def confident_patterns(instances: DataFrame, rounds: int = ROUNDS, least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
+def confident_patterns(instances: DataFrame, least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """(pattern) from (pattern, string, seed), by scoring the graph of patterns and instances in rounds.
 
+    Known strings make patterns confident and these make more strings known, so the confident patterns
+    only grow in number; the rounds end when a round adds none.
     Repeated occurrences count once; a string is a seed if any of its occurrences is.
     """
     edges = stage(instances.where(F.col("pattern") != "").groupBy("pattern", "string").agg(F.max("seed").alias("seed")), "edges")
     known = edges.groupBy("string").agg(F.max("seed").alias("known"))
     usual = edges.join(known, "string").agg(F.avg(F.col("known").cast("int"))).first()[0] or 0.0
-    for _ in range(rounds):
+    found = 0
+    while True:
         shares = edges.join(known, "string").groupBy("pattern").agg(F.count_if("known").alias("known"), F.count(F.lit(1)).alias("n"))
         patterns = stage(shares.where(lower_bound("known", "n") > max(least_confidence, usual)).select("pattern"), "patterns")
+        count = patterns.count()
+        if count == found:
+            return patterns
+        found = count
         reached = edges.join(patterns.withColumn("confident", F.lit(True)), "pattern", "left")
         known = reached.groupBy("string").agg(F.max(F.col("seed") | F.coalesce("confident", F.lit(False))).alias("known"))
-    return patterns
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
