@@ -33,7 +33,7 @@ LOOKAHEAD = 3
 LONE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Entries after which a memory puts its old ones aside; it holds twice as many at most.
-REMEMBERED = 250_000
+REMEMBERED = 300_000
 #: Longer strings are made anew each time, so the memory is bounded in bytes too.
 LONGEST_REMEMBERED = 48
 
@@ -77,8 +77,16 @@ class PrefixCoder:
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.size = max(ranks.values()) + 1
         self.longest = max(map(len, ranks))
+        # the two tokens that each token is merged from, and the token that each such pair makes
+        self.left, self.right, self.joined = {}, {}, {}
         self.endings = ahocorasick.Automaton()  # finds the tokens that end at each byte; bytes stand as Latin-1 characters
         for token, rank in ranks.items():
+            halves = self.merged(token, rank)
+            if len(halves) > 2:
+                continue  # no merges lead to this token
+            self.left[rank], self.right[rank] = halves[0], halves[-1]
+            if len(halves) == 2:
+                self.joined[halves[0] * self.size + halves[1]] = rank
             self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self.endings.make_automaton()
         self.pattern = regex.compile(pattern)
@@ -87,12 +95,12 @@ class PrefixCoder:
         self.pieces = Remembered(lambda piece: packed(self.encode_piece(piece.encode())))
         self.words = Remembered(lambda word: self.join_pieces(" " + word))
 
-    def merged(self, data: bytes) -> list[int]:
-        """The encoding of a few bytes by merging: the best-ranked neighbours join until none can."""
+    def merged(self, data: bytes, below: int) -> list[int]:
+        """The encoding of a few bytes by merges ranked below a number: the best-ranked neighbours join until none can."""
         parts = [data[i : i + 1] for i in range(len(data))]
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
+            rank, at = min((self.ranks.get(a + b, below), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank >= below:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[p] for p in parts]
@@ -101,11 +109,27 @@ class PrefixCoder:
         """Whether two tokens stay as they are when they stand side by side.
 
         The pair is one number: the second token, plus ``size`` times one more than the first; 0 there is
-        the start.
+        the start.  The merges next to the border are undone, the latest first.  If the tokens then at the
+        border make one that ranks before the merge just undone, it would have come first.
         """
         last, token = divmod(pair, self.size)
-        tokens = [last - 1, token] if last else [token]
-        return self.merged(b"".join(self.bytes_of[i] for i in tokens)) == tokens
+        if not last:
+            return True
+        last, limit = last - 1, self.size
+        while self.joined.get(last * self.size + token, limit) >= limit:
+            undo_last = last > token
+            for _ in range(2):
+                if undo_last and self.right[last] != last:
+                    limit, last = last, self.right[last]
+                    break
+                # of equal merges, the left one comes first
+                if not undo_last and self.left[token] != token:
+                    limit, token = token + 1, self.left[token]
+                    break
+                undo_last = not undo_last
+            else:
+                return True
+        return False
 
     def last_tokens(self, piece: bytes, known: list[int] | None = None) -> list[int]:
         """For each prefix of a piece, the last token of its encoding, after a leading -1.
