@@ -27,13 +27,26 @@ def incremental_ingest(incoming: DataFrame, lake_path: str, spec: TableSpec) ->
     The lake is read only if committed; a folder without data counts as empty and data without a
     commit marker raises ``UncommittedLakeError``.  The difference is evaluated once, written to a
     staging folder and committed only if it holds rows, so nothing is written when nothing is new.
+
+    Equal rows have the same batch.  So a table with a batch column is only compared within the range
+    of batches that is arriving, and a load costs the same however many the lake holds.
     """
     spark = incoming.sparkSession
     existing = lake.lake_scan_or_empty(spark, lake_path, spec.nullable_schema)
+    if spec.batch_column:
+        existing = existing.where(_in_range_of(incoming, spec.batch_column))
     delta = new_records(incoming.select(*spec.columns), existing)
     return lake.append_staged(delta, lake_path).rows_added
 
 
+def _in_range_of(incoming: DataFrame, column: str) -> Column:
+    """A condition that every row equal to an incoming one meets, by the values of ``column``."""
+    c = F.col(column)
+    low, high, nulls = incoming.agg(F.min(c), F.max(c), F.count_if(c.isNull())).first()
+    inside = F.lit(False) if low is None else c.between(low, high)
+    return inside | c.isNull() if nulls else inside
+
+
 def ingest_csv(spark: SparkSession, csv_path: str, lake_path: str, spec: TableSpec) -> int:
     """Read one CSV extract with the table's fixed schema and load it incrementally."""
     return incremental_ingest(csv_typed_scan(spark, csv_path, spec), lake_path, spec)

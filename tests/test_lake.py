@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -13,7 +14,7 @@ from emporia.operators.setops import new_records
 from emporia.plans import ingest
 from emporia.sources import lake
 from emporia.sources.csv import csv_typed_scan, write_csv_extract
-from emporia.specs import SOURCE_TABLES, TableSpec, resolve
+from emporia.specs import ORDER_STATUS_LOG, SOURCE_TABLES, TableSpec, resolve
 
 KN = TableSpec("kn", StructType([StructField("k", StringType(), False), StructField("n", ByteType(), False)]))
 DT = TableSpec("dt", StructType([StructField("d", DateType(), True), StructField("t", TimestampType(), True)]))
@@ -349,3 +350,16 @@ def test_upsert_that_changes_nothing_keeps_the_files(spark, workdir):
     before = lake.data_files(spark, path)
     assert ingest.write_upserted(spark, _kv(spark, "b", "a"), path) == 2
     assert lake.data_files(spark, path) == before
+
+
+def test_a_load_is_compared_only_with_the_batches_it_brings(spark, workdir, monkeypatch):
+    path, compared, added = f"{workdir}/lake/order_status_log", [], []
+    monkeypatch.setattr(ingest, "new_records", lambda rows, known: compared.append(known.count()) or new_records(rows, known))
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # made-up sightings, some without a batch
+    for batch in (1, 2, None, 3, 2, None):
+        rows = [(f"o{o}", batch, "created", at) for o in range(5)]
+        incoming = spark.createDataFrame(rows, ORDER_STATUS_LOG.nullable_schema)
+        added.append(ingest.incremental_ingest(incoming, path, ORDER_STATUS_LOG))
+    assert added == [5, 5, 5, 5, 0, 0]
+    assert compared == [0, 0, 0, 0, 5, 5]
