@@ -167,3 +167,16 @@ def test_change_log_revises_open_rows_and_survives_a_stop_while_writing(spark, w
         assert sorted(map(tuple, change_log.status_change_log(spark, paths).collect())) == sorted(map(tuple, want.collect()))
     final = spark.read.parquet(f"{paths.root}/changes/final=true")
     assert final.count() == final.select("order_id", "batch_id").distinct().count() > 0
+
+
+def test_change_log_keeps_orders_in_shared_state_and_replaces_open_rows_that_became_final(spark, workdir):
+    paths = ss.StreamPaths(source=os.path.join(workdir, "source"), root=os.path.join(workdir, "job"))
+    # made-up sightings of 30 orders that change once; months later they are seen again, unchanged
+    for epoch, sightings in enumerate([[(1, "A", 0), (2, "B", 7)], [(3, "B", 60)], [(4, "B", 61)]]):
+        rows = [(f"o{o}", batch, status, _t(day)) for o in range(30) for batch, status, day in sightings]
+        spark.createDataFrame(rows, SCHEMA.rsplit(",", 1)[0]).write.parquet(f"{paths.landed}/epoch={epoch}")
+        query = change_log.follow_changes(spark, paths, buckets=4)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+        want = [(f"o{o}", *change) for o in range(30) for change in ((1, None, "A"), (2, "A", "B"))]
+        assert sorted(map(tuple, change_log.status_change_log(spark, paths).collect())) == sorted(want)
