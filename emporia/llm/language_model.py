@@ -9,6 +9,9 @@ once, with its count, to the table that holds the n-gram's hash range.  The tabl
 over the whole corpus, and each block joins the totals back to the n-grams of its documents.  So the
 work per table does not depend on how often an n-gram occurs, and an n-gram crosses the network once
 per block, not once per occurrence.
+
+An n-gram occurs at most as often as the two in it that are a word shorter.  So longer n-grams are
+counted after the shorter ones, a length at a time, and a block sends only those that may be known.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from emporia.llm.texts import read_documents
 BACKOFF = 0.4
 #: Occurrences from which an n-gram counts as known; a single one is the scored text itself.
 LEAST_COUNT = 2
+#: N-grams of up to so many words are counted at once.
+SHORT = 2
 SPACE = r"[\x20\x09-\x0D]+"
 #: Bytes of text in a block, on average.  A task needs about 30 times as much memory.  Blocks and hash
 #: ranges grow in number with the corpus, so larger executors should take larger blocks.
@@ -62,26 +67,72 @@ def ngrams(words: pa.ListArray, order: int) -> tuple[list[np.ndarray], np.ndarra
     return keys, places, lengths
 
 
-def block_counts(ranges: int, order: int, block: pa.Table) -> pa.Table:
-    """(range, block, size, keys, counts): a block's distinct n-grams in order of their keys, cut at the hash ranges.
+def candidates(n: int, found: list[np.ndarray], places: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a block's n-grams of ``n`` words that may be known, and the numbers of their last words.
+
+    ``times`` tells how often the corpus holds the n-gram a word shorter that ends at each word.
+    """
+    ends = np.flatnonzero(places >= n - 1)
+    known = times >= LEAST_COUNT
+    maybe = known[ends] & known[ends - 1]
+    return found[n][maybe], ends[maybe]
+
+
+def block_totals(order: int, found: list[np.ndarray], places: np.ndarray, counted: pa.Table) -> list[np.ndarray]:
+    """The number of all words, then for each length up to ``order`` how often the corpus holds the n-gram that ends at each word.
+
+    It is 0 where the text has too few words before, and for longer n-grams that cannot be known.
+    """
+    counted = counted.sort_by([("longest", "ascending"), ("range", "ascending")])
+    totals = np.concatenate(unpacked(counted["totals"], counted["size"].to_numpy())).view(np.int64)
+    short = found[: min(order, SHORT) + 1]
+    keys, which = np.unique(np.concatenate(short), return_inverse=True)
+    words, *parts = np.split(totals[which], np.cumsum([len(part) for part in short])[:-1])
+    times = [words]
+    for n, part in enumerate(parts, 1):
+        times.append(np.zeros(len(places), np.int64))
+        times[n][places >= n - 1] = part
+    for n in range(len(short), order + 1):
+        totals = totals[len(keys) :]
+        asked, ends = candidates(n, found, places, times[-1])
+        keys, which = np.unique(asked, return_inverse=True)
+        times.append(np.zeros(len(places), np.int64))
+        times[n][ends] = totals[which]
+    return times
+
+
+def cells(ranges: int, block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """(range, block, size, keys, counts): distinct n-grams in order of their keys, cut at the hash ranges.
 
     Each key is sent as its distance from the one before, which is shorter.
     """
-    found, places, _ = ngrams(block["words"].combine_chunks(), order)
-    keys, counts = np.unique(np.concatenate(found), return_counts=True)
-    counts[0] = len(places)
     edges = np.searchsorted(keys, np.arange(ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges))
-    cells = [(i, cell, counts[start : start + len(cell)]) for i, (start, cell) in enumerate(zip(edges, np.split(keys, edges[1:]))) if len(cell)]
+    cut = [(i, cell, counts[start : start + len(cell)]) for i, (start, cell) in enumerate(zip(edges, np.split(keys, edges[1:]))) if len(cell)]
     columns = [
-        pa.array([i for i, _, _ in cells], pa.int64()),
-        pa.array([block["block"][0].as_py()] * len(cells), pa.int64()),
-        pa.array([len(cell) for _, cell, _ in cells], pa.int64()),
-        pa.array([packed(np.diff(cell, prepend=np.uint64(0))) for _, cell, _ in cells], pa.binary()),
-        pa.array([packed(times) for _, _, times in cells], pa.binary()),
+        pa.array([i for i, _, _ in cut], pa.int64()),
+        pa.array([block] * len(cut), pa.int64()),
+        pa.array([len(cell) for _, cell, _ in cut], pa.int64()),
+        pa.array([packed(np.diff(cell, prepend=np.uint64(0))) for _, cell, _ in cut], pa.binary()),
+        pa.array([packed(times) for _, _, times in cut], pa.binary()),
     ]
     return pa.table(columns, ["range", "block", "size", "keys", "counts"])
 
 
+def short_counts(ranges: int, order: int, block: pa.Table) -> pa.Table:
+    """The cells of a block's n-grams of up to ``order`` words, with their counts in the block."""
+    found, places, _ = ngrams(block["words"].combine_chunks(), order)
+    keys, counts = np.unique(np.concatenate(found), return_counts=True)
+    counts[0] = len(places)
+    return cells(ranges, block["block"][0].as_py(), keys, counts)
+
+
+def longer_counts(ranges: int, n: int, block: pa.Table, counted: pa.Table) -> pa.Table:
+    """The cells of a block's n-grams of ``n`` words that may be known, given the totals of all shorter ones."""
+    found, places, _ = ngrams(block["words"].combine_chunks(), n)
+    keys, _ = candidates(n, found, places, block_totals(n - 1, found, places, counted)[-1])
+    return cells(ranges, block["block"][0].as_py(), *np.unique(keys, return_counts=True))
+
+
 def corpus_counts(sent: pa.Table) -> pa.Table:
     """(range, block, size, totals): what all blocks together counted of each n-gram that a block sent."""
     sizes = sent["size"].to_numpy()
@@ -96,15 +147,9 @@ def corpus_counts(sent: pa.Table) -> pa.Table:
 def block_scores(order: int, block: pa.Table, counted: pa.Table) -> pa.Table:
     """(doc_id, n_words, score) of a block's documents, from the totals of its n-grams."""
     found, places, lengths = ngrams(block["words"].combine_chunks(), order)
-    _, which = np.unique(np.concatenate(found), return_inverse=True)
-    counted = counted.sort_by("range")
-    times = np.concatenate(unpacked(counted["totals"], counted["size"].to_numpy())).view(np.int64)[which]
-    total, before, *longer = np.split(times, np.cumsum([len(keys) for keys in found])[:-1])
+    total, before, *longer = block_totals(order, found, places, counted)
     chances = before / max(total[0], 1)
-    for n, known in enumerate(longer, 1):
-        follows = places >= n
-        times = np.zeros(len(places), np.int64)
-        times[follows] = known
+    for times in longer:
         chances = np.where(times >= LEAST_COUNT, times / np.append(1, before[:-1])[: len(before)].clip(1), BACKOFF * chances)
         before = times
     logs = np.log(chances)
@@ -125,8 +170,17 @@ def language_scores(docs: DataFrame, block_bytes: int = BLOCK_BYTES, order: int
     # words are hashed after the shuffle, which moves the texts once for both uses
     words = F.transform(F.array_remove(F.split(F.lower("text"), SPACE), ""), lambda w: F.xxhash64(w))
     block = dealt.select("block", "doc_id", words.alias("words")).groupBy("block")
-    sent = block.applyInArrow(lambda part: block_counts(blocks, order, part), "range long, block long, size long, keys binary, counts binary")
-    counted = sent.groupBy("range").applyInArrow(corpus_counts, "range long, block long, size long, totals binary")
+    cell = "range long, block long, size long, keys binary, counts binary"
+
+    def totals(sent: DataFrame, longest: int) -> DataFrame:
+        made = sent.groupBy("range").applyInArrow(corpus_counts, "range long, block long, size long, totals binary")
+        return made.withColumn("longest", F.lit(longest))
+
+    short = min(order, SHORT)
+    counted = totals(block.applyInArrow(lambda part: short_counts(blocks, short, part), cell), short)
+    for n in range(short + 1, order + 1):
+        sent = block.cogroup(counted.groupBy("block")).applyInArrow(partial(longer_counts, blocks, n), cell)
+        counted = counted.union(totals(sent, n))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return block.cogroup(counted.groupBy("block")).applyInArrow(partial(block_scores, order), f"doc_id {id_type}, n_words long, score double")
 
