@@ -69,6 +69,30 @@ def test_csv_round_trip_of_city_names_with_line_breaks_and_empty_strings(spark,
     assert sorted(tuple(r) for r in csv_typed_scan(spark, path, spec).collect()) == rows
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_large_csv_file_with_line_breaks_is_read_by_many_tasks(spark, workdir, monkeypatch, end):
+    # made-up customers: line breaks, doubled and stray quotes, blank lines, and a field longer than a chunk of lines
+    odd = ['"two\nlines, ""AB"""', '"a\r\nb"', 'st"ray', '"x"y"z', '""', "", " pad ", '"' + "long\n" * 40 + '"', "é"]
+    lines = [f"c{i},u{i},{odd[i % len(odd)]},{odd[i // 3 % len(odd)]},AB" for i in range(60)]
+    lines[5:5] = ["", "short", "c,u,z,c,s,extra"]
+    path = _csv(workdir, end.join(["a,b,c,d,e", *lines]))
+    spec = SOURCE_TABLES["customers"]
+    whole = sorted(map(str, csv_typed_scan(spark, path, spec).collect()))
+    monkeypatch.setattr("emporia.sources.csv.WHOLE_FILE_BYTES", 0)
+    settings = {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = csv_typed_scan(spark, path, spec)
+        assert rows.rdd.getNumPartitions() > 1
+        assert sorted(map(str, rows.collect())) == whole
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(whole) == 62
+
+
 def test_new_records_row_identity(spark):
     incoming = spark.createDataFrame(
         [("a", None), ("a", None), ("b", 1.0), ("b", 1.0), ("n", float("nan")), ("z", -0.0), ("c", 2.0)], KV.schema
