@@ -39,8 +39,9 @@ def audit(held: DataFrame, extract: DataFrame) -> DataFrame:
 def audit_and_repair(spark: SparkSession, lake_root: str, extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Audit the lake table of each extract and repair it; one row per table with what was found and its rows now.
 
-    Missing rows are added.  Surplus copies need a new version of the table, which takes the missing
-    rows along and replaces the old one in one step.  Retired rows stay, and sound tables are not written.
+    Missing rows are added.  Surplus copies need a new version of the table, which starts empty, takes
+    the distinct rows of the table and its extract, and replaces the old one in one step.  So retired
+    rows stay, and an extract without missing rows need not be read again.  Sound tables are not written.
     """
     found = []
     for table, extract in extracts.items():
@@ -48,7 +49,9 @@ def audit_and_repair(spark: SparkSession, lake_root: str, extracts: Mapping[str,
         held, rows = lake.lake_scan_or_empty(spark, path, spec.nullable_schema), extract.select(*spec.columns)
         counts = audit(held, rows).first()
         if counts.surplus_rows:
-            lake.replace(spark, lake.stage(held.dropDuplicates().union(new_records(rows, held)), path), path)
+            whole = held.union(rows) if counts.missing_rows else held
+            fresh = new_records(whole, lake.empty_frame(spark, spec.nullable_schema))
+            lake.replace(spark, lake.stage(fresh, path), path)
         elif counts.missing_rows:
             lake.append_staged(new_records(rows, held), path)
         found.append((table, *counts, lake.lake_scan_or_empty(spark, path, spec.nullable_schema).count()))

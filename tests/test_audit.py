@@ -24,3 +24,21 @@ def test_repairs_what_the_audit_finds_and_nothing_else(spark, workdir):
     lake.append_staged(frame([same_as_a, b, b]), path)
     assert run(a, c, d) == (6, 3, 1, 1, 4)
     assert run(a, c, d) == (4, 0, 0, 1, 4)
+
+
+def test_a_new_version_reads_the_table_once_and_the_extract_only_for_missing_rows(spark, workdir, monkeypatch):
+    spec = SOURCE_TABLES["sellers"]
+    frame = lambda *rows: spark.createDataFrame(rows, spec.nullable_schema)
+    a, b, c, d = ("1", "x", None, "AB"), ("2", None, None, None), ("3", "y", "", "AB"), ("4", None, "z", "AB")
+    path, extract, plans = os.path.join(workdir, "sellers"), os.path.join(workdir, "extract"), []
+    frame(a, a, c, d, d).write.parquet(extract)
+    stage = lake.stage
+    monkeypatch.setattr(lake, "stage", lambda df, *rest: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stage(df, *rest))
+    run = lambda: tuple(audit.audit_and_repair(spark, workdir, {"sellers": spark.read.schema(spec.nullable_schema).parquet(extract)}).first())[1:]
+    held = lambda: sorted(map(tuple, lake.lake_scan(spark, path, spec.nullable_schema).collect()))
+    lake.append_staged(frame(a, a, b, b, b), path)
+    assert run() == (5, 3, 2, 1, 4) and held() == [a, b, c, d]
+    lake.append_staged(frame(b, c), path)
+    assert run() == (6, 2, 0, 1, 4) and held() == [a, b, c, d]
+    # the plans of the two loads stand between those of the repairs
+    assert [plans[i].count("Relation [") for i in (1, 3)] == [2, 1]
