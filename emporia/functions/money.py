customer_lifetime_value: one join and one grouping for purchases and payments

Symptom: The query shuffled several times what it read, because it built the purchases twice, once for dates and order counts and once for payments, and then joined both results by person.
Evidence: On ten times the sf0.1 tables (0.03 GB) it read 820,915 rows, wrote 159 MB of shuffle data and read 172 MB, with 15 exchanges and 4 sort-merge joins in the plan. At a hundred times it wrote 1,708 MB and read 1,849 MB.
Fix: Purchases are brought to one row per person and order, payments to one total per order; their join is grouped by person once and gives dates, orders and amounts together. A very large order with many payments no longer multiplies its buyers.
Effect: at 1 GB of input CPU 386 -> 245 s, shuffle 1.60 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.22 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 877 -> 571 s, shuffle 9.57 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.35 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 365 -> 268 s, shuffle 1.60 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.22 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 
 CENTS = DecimalType(12, 2)
 WIDE_CENTS = DecimalType(28, 2)
+SUMMED_CENTS = DecimalType(38, 2)
 
 
 def cents(c: str | Column, kind: DecimalType = CENTS) -> Column:
@@ -22,6 +23,9 @@ def cents(c: str | Column, kind: DecimalType = CENTS) -> Column:
     return col.try_cast(kind)
 
 
-def sum_cents(c: str | Column) -> Column:
-    """Sum of the cent values of ``c`` (``DECIMAL(22,2)``), nulls ignored; a total beyond that type fails."""
-    return F.sum(cents(c, WIDE_CENTS)).cast("decimal(22,2)")
+def sum_cents(c: str | Column, kind: DecimalType = WIDE_CENTS) -> Column:
+    """Sum of the cent values of ``c`` (``DECIMAL(22,2)``), nulls ignored; a total beyond that type fails.
+
+    ``SUMMED_CENTS`` is the type of values that are themselves sums of ``WIDE_CENTS``.
+    """
+    return F.sum(cents(c, kind)).cast("decimal(22,2)")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.calendar import local_date, year_month
-from emporia.functions.money import sum_cents
+from emporia.functions.money import SUMMED_CENTS, WIDE_CENTS, cents, sum_cents
 from emporia.lineage import materialize
 from emporia.operators.graph import connected_components
 from emporia.operators.ranking import count_below
@@ -24,10 +24,21 @@ REFERENCE_DATE = dt.date(2024, 7, 1)
 
 
 def paid_per_person(purchases: DataFrame, spark: SparkSession, root: str) -> DataFrame:
-    """(customer_unique_id, total_paid): cents over distinct payment rows of the person's orders."""
-    person_orders = purchases.select("customer_unique_id", "order_id").dropDuplicates()
-    pay = lake_rows(spark, root, "order_payments").select("order_id", "payment_value")
-    return person_orders.join(pay, "order_id").groupBy("customer_unique_id").agg(sum_cents("payment_value").alias("total_paid"))
+    """(customer_unique_id, first_purchase, last_purchase, orders, total_paid) per person.
+
+    ``total_paid`` is in cents over distinct payment rows of the person's orders, null when there are
+    none.  Purchases and payments are first brought to one row per order, so that one join and one
+    grouping by person give all values.
+    """
+    time = "order_purchase_timestamp"
+    person_orders = purchases.groupBy("customer_unique_id", "order_id").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    pay = lake_rows(spark, root, "order_payments").groupBy("order_id").agg(F.sum(cents("payment_value", WIDE_CENTS)).alias("paid"))
+    return person_orders.join(pay, "order_id", "left").groupBy("customer_unique_id").agg(
+        F.min("first").alias("first_purchase"),
+        F.max("last").alias("last_purchase"),
+        F.count("order_id").alias("orders"),
+        sum_cents("paid", SUMMED_CENTS).alias("total_paid"),
+    )
 
 
 def rfm_values(spark: SparkSession, root: str, reference_date: dt.date = REFERENCE_DATE) -> DataFrame:
@@ -86,15 +97,8 @@ def repeat_purchase_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     """Per person: first and last purchase, orders, total paid and mean paid per order."""
-    p = links.purchases(spark, root)
-    base = p.groupBy("customer_unique_id").agg(
-        F.min("order_purchase_timestamp").alias("first_purchase"),
-        F.max("order_purchase_timestamp").alias("last_purchase"),
-        F.countDistinct("order_id").alias("orders"),
-    )
-    paid = paid_per_person(p, spark, root)
     total = F.coalesce("total_paid", F.lit(0)).cast("decimal(22,2)")
-    return base.join(paid, "customer_unique_id", "left").select(
+    return paid_per_person(links.purchases(spark, root), spark, root).select(
         "customer_unique_id",
         "first_purchase",
         "last_purchase",
